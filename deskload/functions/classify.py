@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskload.functions.columns import bind
+
 UNDER_LOADED, NORMAL, OVER_LOADED = 0, 1, 2
 
 
@@ -16,6 +18,10 @@ def classify_load(count: Column, lo: Column, hi: Column) -> Column:
     3. ``lo <= count <= hi`` -> 1,
     4. anything else -> 2, including a band that is NULL (undefined).
     """
+    return bind(_classify, count, lo, hi)
+
+
+def _classify(count: Column, lo: Column, hi: Column) -> Column:
     return (
         F.when((lo == 0) & (hi == 0) & (count == 0), F.lit(UNDER_LOADED))
         .when((count >= 0) & (count < lo), F.lit(UNDER_LOADED))

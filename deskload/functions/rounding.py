@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskload.functions.columns import bind
+
 # 2**27 + 1: Dekker's splitting constant for IEEE doubles.
 _SPLITTER = 134217729.0
 
@@ -35,6 +37,10 @@ def round2_exact(x: Column) -> Column:
     the sign of the error ``e = x * 100 - p`` exactly; when ``p`` sits on a half
     the sign decides the direction, otherwise ``rint(p)`` is already right.
     """
+    return bind(_round2_exact, x)
+
+
+def _round2_exact(x: Column) -> Column:
     hundred = F.lit(100.0)
     p = x * hundred
     c = x * F.lit(_SPLITTER)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from deskload.config import FINISHED_STATUSES, ScoreSettings
 
 
-def _not_null(cols: Sequence[str]) -> Column:
+def not_null(cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -113,7 +113,7 @@ def dense_counts_long(
 ) -> DataFrame:
     """Distinct ids per ``(keys, interval_index)`` for non-empty intervals."""
     tagged = dense_interval_rows(
-        extract.where(_not_null(keys)), grid_start, n_intervals, interval_days, date_col
+        extract.where(not_null(keys)), grid_start, n_intervals, interval_days, date_col
     )
     return tagged.groupBy(*keys, "interval_index").agg(
         F.count_distinct(id_col).alias("ticket_count")
@@ -215,7 +215,7 @@ def sparse_counts(
     date_col: str = "updated",
 ) -> DataFrame:
     """Distinct ids per ``(keys, bucket)``; only buckets holding a row appear."""
-    tagged = sparse_bucket_rows(extract.where(_not_null(keys)), settings, date_col)
+    tagged = sparse_bucket_rows(extract.where(not_null(keys)), settings, date_col)
     return tagged.groupBy(*keys, "bucket").agg(F.count_distinct(id_col).alias("ticket_count"))
 
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskload.functions.columns import bind, square
 from deskload.functions.rounding import round2_exact, round2_scaled
 from deskload.functions.student_t import t_critical_column
 
@@ -38,12 +39,15 @@ def _sum(arr: Column) -> Column:
 
 def exact_median(arr: Column, size: Column | int) -> Column:
     """Median of a numeric array, averaging the two middle values; NULL if empty."""
-    ordered = F.array_sort(arr)
     n = F.lit(size) if isinstance(size, int) else size
-    half = F.floor(n / 2).cast("int")
-    upper = F.try_element_at(ordered, half + 1).cast("double")
-    lower = F.try_element_at(ordered, half).cast("double")
-    return F.when(n % 2 == 1, upper).otherwise((lower + upper) / 2.0)
+
+    def middle(ordered: Column, count: Column) -> Column:
+        half = F.floor(count / 2).cast("int")
+        upper = F.try_element_at(ordered, half + 1).cast("double")
+        lower = F.try_element_at(ordered, half).cast("double")
+        return F.when(count % 2 == 1, upper).otherwise((lower + upper) / 2.0)
+
+    return bind(middle, F.array_sort(arr), n)
 
 
 # ------------------------------------------------------------------ dense
@@ -57,7 +61,7 @@ def with_dense_stats(series: DataFrame, n_intervals: int) -> DataFrame:
     df = series.withColumn("mean", mean).withColumn("median", exact_median(h, k))
     df = df.withColumn("mean_rounded", round2_scaled(F.col("mean")))
     m = F.col("mean_rounded")
-    squares = F.transform(h, lambda x: round2_scaled((x.cast("double") - m) * (x.cast("double") - m)))
+    squares = F.transform(h, lambda x: round2_scaled(square(x.cast("double") - m)))
     variance = round2_scaled(round2_scaled(_sum(squares)) / F.lit(float(k)))
     df = df.withColumn("variance", variance)
     df = df.withColumn("std", round2_exact(F.sqrt(F.col("variance"))))
@@ -96,8 +100,11 @@ def with_sparse_stats(series: DataFrame, n_intervals: int, robust: bool, suffix:
     centre = exact_median(h, k) if robust else _sum(h) / k.cast("double")
     df = df.withColumn(centre_name, F.when(k == 0, F.lit(0.0)).otherwise(centre))
     c = F.col(centre_name)
-    ssd = F.aggregate(
-        h, F.lit(0.0), lambda acc, x: acc + (x.cast("double") - c) * (x.cast("double") - c)
+    ssd = bind(
+        lambda centre_value: F.aggregate(
+            h, F.lit(0.0), lambda acc, x: acc + square(x.cast("double") - centre_value)
+        ),
+        c,
     )
     df = df.withColumn(f"std{suffix}", F.sqrt(ssd / F.lit(float(n_intervals - 1))))
     df = df.withColumn(f"sem{suffix}", F.col(f"std{suffix}") / F.sqrt(F.lit(float(n_intervals))))
