@@ -460,6 +460,34 @@ FROM p
 WHERE id IS NOT NULL AND created IS NOT NULL AND updated IS NOT NULL
   AND (agent_blank OR agent IS NOT NULL) AND TRY_CAST(_c0 AS BIGINT) IS NOT NULL"""
 
+# ------------------------------------------------------------------ streams
+
+_EVENT_TICKETS = """(SELECT ticket_id AS id, changed_at AS updated_at, status, assignee_id, channel
+  FROM ticket_changes WHERE op <> 'delete')"""
+
+STREAM_TICKET_UPSERT = """SELECT ticket_id AS id, created_at, changed_at AS updated_at, status, assignee_id, channel
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM ticket_changes) c
+) WHERE rn = 1 AND op <> 'delete'"""
+
+STREAM_FINISHED_COUNTS = f"""WITH e AS (
+  SELECT assignee_id, status, channel, ticket_id,
+         CAST(floor(date_diff('day', CAST(changed_at AS DATE), DATE '{AS_OF}') / 7) AS INTEGER) AS b
+  FROM ticket_changes
+  WHERE op <> 'delete' AND status IN ('closed', 'solved')
+    AND assignee_id IS NOT NULL AND channel IS NOT NULL
+)
+SELECT assignee_id, status, channel,
+       DATE '{AS_OF}' - CAST(7 * b + 6 AS INTEGER) AS window_start,
+       DATE '{AS_OF}' - CAST(7 * b AS INTEGER) AS window_end,
+       CAST(count(DISTINCT ticket_id) AS BIGINT) AS ticket_count
+FROM e GROUP BY assignee_id, status, channel, b"""
+
+STREAM_SCORE_BY_CHANNEL = sparse_detail_sql(
+    finished_sql(["assignee_id", "status", "channel"], _EVENT_TICKETS)
+)
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -503,4 +531,8 @@ BY_QUERY = {
     "weekly_score_history": WEEKLY_SCORE_HISTORY,
     "snapshot_validate": SNAPSHOT_VALIDATE,
     "snapshot_scoring_run": SCORE_BY_STATUS,
+    "stream_ticket_upsert": STREAM_TICKET_UPSERT,
+    "stream_finished_counts": STREAM_FINISHED_COUNTS,
+    "stream_score_by_channel": STREAM_SCORE_BY_CHANNEL,
+    "stream_snapshot_validate": SNAPSHOT_VALIDATE,
 }

@@ -1,7 +1,86 @@
-"""Streaming jobs over a folder of tables (filled in below)."""
-def _todo(spark, tables_dir):
-    raise NotImplementedError
+"""Streaming jobs over a folder of landed tables.
 
+Each job streams the files of one table that have landed in ``tables_dir``
+(``<name>*.parquet``), processes all of them and returns the resulting table.
+Every call keeps its state and checkpoint in a new folder under the session's
+checkpoint folder, so it starts from an empty state; the streaming functions
+themselves take explicit folders and resume from saved progress.
+"""
 
-stream_ticket_upsert = stream_finished_counts = stream_score_by_channel = _todo
-stream_snapshot_validate = stream_overload_alerts = _todo
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deskload.config import ScoreSettings
+from deskload.operators.scoring import sparse_detail
+from deskload.operators.series import sparse_series_from_counts
+from deskload.session import run_dir
+from deskload.streaming import alerts, counts, snapshots, upsert
+from deskload.streaming.feed import CHANGE_SCHEMA, SNAPSHOT_TEXT_SCHEMA, landed_files, read_stream
+
+AS_OF = dt.date(2018, 4, 1)
+SETTINGS = ScoreSettings(as_of=AS_OF, period_days=63, interval_days=7)
+WEEK = 7
+
+
+def _changes(spark, tables_dir):
+    return read_stream(spark, landed_files(tables_dir, "ticket_changes"), CHANGE_SCHEMA)
+
+
+def stream_ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket state built from the change stream."""
+    root = run_dir(spark, "stream-upsert")
+    upsert.start_ticket_state(_changes(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
+    return upsert.read_ticket_state(spark, f"{root}/state")
+
+
+def stream_finished_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly distinct finished tickets per agent, status and channel, windows ending on the anchor."""
+    root = run_dir(spark, "stream-counts")
+    counts.start_counts(_changes(spark, tables_dir), f"{root}/tables", f"{root}/checkpoint", AS_OF, WEEK)
+    return counts.with_window_dates(counts.read_counts(spark, f"{root}/tables"), AS_OF, WEEK)
+
+
+def stream_score_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sparse channel scores over the streamed change events."""
+    root = run_dir(spark, "stream-score")
+    s = SETTINGS
+    counts.start_counts(
+        _changes(spark, tables_dir),
+        f"{root}/tables",
+        f"{root}/checkpoint",
+        s.as_of,
+        s.interval_days,
+        s.period_days,
+    )
+    series = sparse_series_from_counts(counts.read_counts(spark, f"{root}/tables"), counts.KEYS)
+    return sparse_detail(series, list(counts.KEYS), s)
+
+
+def stream_overload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups whose streamed current count first rose above their band, one row each."""
+    root = run_dir(spark, "stream-alerts")
+    s = SETTINGS
+    tables, alert_root = f"{root}/tables", f"{root}/alerts"
+    counts.start_counts(
+        _changes(spark, tables_dir),
+        tables,
+        f"{root}/checkpoint",
+        s.as_of,
+        s.interval_days,
+        s.period_days,
+        after_batch=lambda sp, batch_id: alerts.alert_batch(
+            sp, batch_id, tables, alert_root, s.n_intervals
+        ),
+    )
+    return alerts.read_alerts(spark, alert_root)
+
+
+def stream_snapshot_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the streamed snapshot files; bad rows go to the quarantine partition."""
+    root = run_dir(spark, "stream-snapshots")
+    raw = read_stream(spark, landed_files(tables_dir, "ticket_snapshot"), SNAPSHOT_TEXT_SCHEMA)
+    snapshots.start_snapshot_validation(raw, f"{root}/table", f"{root}/checkpoint")
+    return snapshots.read_good_rows(spark, f"{root}/table")
