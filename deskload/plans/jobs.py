@@ -467,4 +467,4 @@ def snapshot_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     parsed.write.partitionBy("quarantined").parquet(root)
     written = spark.read.parquet(root)
-    return snapshots.good_rows(written.where(~F.col("quarantined")))
+    return snapshots.good_rows(written.where(~F.col("quarantined").cast("boolean")))

@@ -25,10 +25,14 @@ def start_snapshot_validation(raw: DataFrame, table: str, checkpoint: str) -> St
 def read_good_rows(spark: SparkSession, table: str) -> DataFrame:
     return (
         spark.read.parquet(table)
-        .where(~F.col("quarantined"))
+        .where(~F.col("quarantined").cast("boolean"))
         .select(*[f.name for f in SNAPSHOT_ROW_SCHEMA])
     )
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("quarantined")).select("source_file", "_c0", "reason")
+    return (
+        spark.read.parquet(table)
+        .where(F.col("quarantined").cast("boolean"))
+        .select("source_file", "_c0", "reason")
+    )
