@@ -15,8 +15,9 @@ Scale notes
   agent holding a third of all rows is spread by the id in the first step and
   reduced to one partial row per task in the second, so no task receives an
   unbounded group.
-* Turning the long counts into one array per group is a third, small
-  aggregation over at most N rows per group.
+* The scorers count every interval of a group in that second aggregation, one
+  conditional count per interval, so a group's whole series comes out of it
+  as one array.
 """
 
 from __future__ import annotations
@@ -120,20 +121,21 @@ def dense_counts_long(
     )
 
 
-def counts_array(counts_long: DataFrame, keys: Sequence[str], index_col: str, size: int) -> DataFrame:
-    """One row per group with ``counts``: an array of ``size`` counts, zeros filled."""
-    packed = counts_long.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(index_col), F.col("ticket_count")))).alias(
-            "_m"
-        )
-    )
-    return packed.select(*keys, zero_filled(F.col("_m"), size).alias("counts"))
-
+def interval_count_arrays(
+    tagged: DataFrame, keys: Sequence[str], index_col: str, size: int, id_col: str = "id"
+) -> DataFrame:
+    """One row per group with ``counts``: distinct ids per index ``0..size-1``.
 
-def zero_filled(index_map: Column, size: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.try_element_at(index_map, i), F.lit(0).cast("long")),
+    The rows are first reduced to distinct ``(group, index, id)`` -- hashed on
+    all of those columns, so a hot group is spread over many tasks -- and then
+    counted per group with one conditional count per index, which Spark
+    aggregates partially on every task before the second, small shuffle.
+    """
+    distinct = tagged.select(*keys, index_col, id_col).where(F.col(id_col).isNotNull()).distinct()
+    idx = F.col(index_col)
+    per_index = [F.count(F.when(idx == i, F.lit(1))).alias(f"_c{i}") for i in range(size)]
+    return distinct.groupBy(*keys).agg(*per_index).select(
+        *keys, F.array(*[F.col(f"_c{i}") for i in range(size)]).alias("counts")
     )
 
 
@@ -149,15 +151,14 @@ def dense_grid_counts(
 ) -> DataFrame:
     """Key grid rows, each with the array of its ``n_intervals`` dense counts."""
     keys = [entity, *dims]
-    long = dense_counts_long(finished, keys, grid_start, n_intervals, interval_days, id_col, date_col)
-    packed = long.groupBy(*keys).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.col("interval_index"), F.col("ticket_count")))
-        ).alias("_m")
+    tagged = dense_interval_rows(
+        finished.where(not_null(keys)), grid_start, n_intervals, interval_days, date_col
     )
+    counted = interval_count_arrays(tagged, keys, "interval_index", n_intervals, id_col)
     grid = key_grid(finished, entity, dims)
-    return grid.join(packed, keys, "left").select(
-        *keys, zero_filled(F.col("_m"), n_intervals).alias("counts")
+    zeros = F.array_repeat(F.lit(0).cast("long"), n_intervals)
+    return grid.join(counted, keys, "left").select(
+        *keys, F.coalesce(F.col("counts"), zeros).alias("counts")
     )
 
 
@@ -246,4 +247,12 @@ def sparse_series(
     id_col: str = "id",
     date_col: str = "updated",
 ) -> DataFrame:
-    return sparse_series_from_counts(sparse_counts(extract, settings, keys, id_col, date_col), keys)
+    """``keys, count_last_period, history`` for groups active in bucket 0."""
+    n_buckets = -(-settings.period_days // settings.interval_days)
+    tagged = sparse_bucket_rows(extract.where(not_null(keys)), settings, date_col)
+    counted = interval_count_arrays(tagged, keys, "bucket", n_buckets, id_col)
+    return counted.where(F.element_at("counts", 1) > 0).select(
+        *keys,
+        F.element_at("counts", 1).alias("count_last_period"),
+        F.filter(F.slice("counts", 2, n_buckets - 1), lambda x: x > 0).alias("history"),
+    )
