@@ -139,6 +139,11 @@ def score_sparse(
 # ----------------------------------------------------------------- totals
 
 
+def in_key_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Results sorted by their keys, for reports that are read by eye (opt-in)."""
+    return df.orderBy(*keys)
+
+
 def score_totals(detail: DataFrame, entity: str = "assignee_id") -> DataFrame:
     """Unrounded mean ``score_value`` per entity."""
     return detail.groupBy(entity).agg(F.avg("score_value").alias("score_value"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskload.config import FINISHED_STATUSES, ScoreSettings
@@ -77,6 +77,21 @@ def key_grid(
 # ---------------------------------------------------------- dense intervals
 
 
+def interval_calendar(spark: SparkSession, settings: ScoreSettings) -> DataFrame:
+    """The N dense intervals: ``interval_index, interval_start, interval_end``.
+
+    Interval ``i`` runs from ``as_of - D + i*I`` to ``as_of - D + (i+1)*I``, both
+    days included; the last one is the current interval.
+    """
+    start = settings.as_of - dt.timedelta(days=settings.period_days)
+    first = F.date_add(F.lit(start), (F.col("id") * settings.interval_days).cast("int"))
+    return spark.range(settings.n_intervals).select(
+        F.col("id").cast("int").alias("interval_index"),
+        first.alias("interval_start"),
+        F.date_add(first, F.lit(settings.interval_days)).alias("interval_end"),
+    )
+
+
 def dense_interval_rows(
     extract: DataFrame,
     grid_start: dt.date,

@@ -5,7 +5,8 @@ Each micro-batch therefore keeps two small tables up to date:
 
 * ``keys``: every (agent, status, channel, bucket, ticket) seen for the first
   time in that batch -- the batch's distinct keys minus those of all earlier
-  batches, restricted to the buckets the batch touches;
+  batches.  Keys are stored by batch and bucket, so the comparison reads only
+  the buckets the batch touches;
 * ``counts``: the number of such new keys per (agent, status, channel, bucket).
 
 The current counts are the sums of ``counts`` over all batches.  A replayed
@@ -77,12 +78,16 @@ def count_batch(
     """Record the batch's newly seen keys and their counts under ``root``."""
     spark = batch.sparkSession
     seen = bucketed(batch, as_of, interval_days, period_days).distinct()
-    buckets = seen.select("bucket").distinct()
+    # A batch touches few buckets (its days divided by I); broadcasting them lets
+    # partition pruning skip every other bucket's keys of earlier batches.
+    buckets = F.broadcast(seen.select("bucket").distinct())
     earlier = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=batch_id).join(
         buckets, "bucket", "left_semi"
     )
     fresh = seen.join(earlier, [*KEYS, "bucket", "ticket_id"], "left_anti")
-    write_batch(fresh.select(*[f.name for f in KEY_SCHEMA]), f"{root}/keys", batch_id)
+    write_batch(
+        fresh.select(*[f.name for f in KEY_SCHEMA]), f"{root}/keys", batch_id, partition_by="bucket"
+    )
     written = spark.read.schema(KEY_SCHEMA).parquet(batch_path(f"{root}/keys", batch_id))
     increments = written.groupBy(*KEYS, "bucket").agg(F.count(F.lit(1)).alias("ticket_count"))
     write_batch(increments, f"{root}/counts", batch_id)

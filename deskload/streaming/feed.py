@@ -80,9 +80,12 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows to its own folder under ``root``."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(root, batch_id))
 
 
 def read_batches(

@@ -172,3 +172,19 @@ def test_empty_input_gives_empty_typed_results(spark):
     )
     assert dense_scored(S.dense_series(df, SETTINGS), 9, METHODS).count() == 0
     assert sparse_scored(S.sparse_series(df, SETTINGS), 9, METHODS).count() == 0
+
+
+def test_interval_calendar_lists_shared_edge_intervals(spark):
+    from deskload.operators.series import interval_calendar
+
+    rows = interval_calendar(spark, SETTINGS).orderBy("interval_index").collect()
+    assert len(rows) == 9
+    assert (rows[0]["interval_start"], rows[0]["interval_end"]) == (dt.date(2018, 1, 28), dt.date(2018, 2, 4))
+    assert (rows[8]["interval_start"], rows[8]["interval_end"]) == (dt.date(2018, 3, 25), dt.date(2018, 4, 1))
+
+
+def test_key_order_is_opt_in(golden):
+    from deskload.operators.scoring import in_key_order, score_dense
+
+    ordered = in_key_order(score_dense(golden, SETTINGS), ["assignee_id", "status"]).collect()
+    assert [r["assignee_id"] for r in ordered] == sorted(HISTORIES)
