@@ -334,6 +334,11 @@ def weekly_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.weekly_score_history(_status_extract(spark, tables_dir), AS_OF, count=8, step_days=7)
 
 
+def weekly_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each agent's dense total over the eight weekly anchors."""
+    return reports.score_changes(weekly_score_history(spark, tables_dir))
+
+
 # ------------------------------------------------------- versions and feed
 
 

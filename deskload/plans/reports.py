@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,3 +112,20 @@ def interval_rows(
         F.date_add(start, F.lit(interval_days)).alias("interval_end"),
         F.col("ticket_count").cast("long"),
     )
+
+
+def score_changes(history: DataFrame, entity: str = "assignee_id") -> DataFrame:
+    """Each anchor's total next to the previous anchor's, with the change.
+
+    ``history`` has ``as_of, entity, score_value`` (one row per anchor and
+    entity, as the weekly history gives).  A window per entity holds one row
+    per anchor, so its size is the number of anchors, not the data size.
+    """
+    previous = F.lag("score_value").over(Window.partitionBy(entity).orderBy("as_of"))
+    return history.select(
+        "as_of",
+        entity,
+        "score_value",
+        previous.alias("previous_score"),
+        (F.col("score_value") - previous).alias("change"),
+    )

@@ -144,3 +144,13 @@ def test_drilldown_is_the_pair_rows_of_dense_counts(spark, sf001):
     assert rows_of(drill) == rows_of(expected)
     assert jobs.agent_drilldown(spark, sf001, agent=-1).count() == 0
     assert jobs.agent_drilldown(spark, sf001).count() == 9
+
+
+def test_weekly_changes_follow_the_history(spark, sf001):
+    history = {(r["as_of"], r["assignee_id"]): r["score_value"] for r in jobs.weekly_score_history(spark, sf001).collect()}
+    changes = jobs.weekly_score_changes(spark, sf001).collect()
+    assert len(changes) == len(history)
+    for r in changes:
+        before = history.get((r["as_of"] - dt.timedelta(days=7), r["assignee_id"]))
+        assert r["previous_score"] == before
+        assert r["change"] == (None if before is None else r["score_value"] - before)
