@@ -13,6 +13,8 @@ two rounding rules are in play:
 They differ only when ``x * 100`` lands exactly on a half in double precision
 while the exact product does not.  Spark's ``round``/``bround`` follow neither
 rule, so neither is used here.
+
+Each function takes Spark SQL expression text (a column name or a formula).
 """
 
 from __future__ import annotations
@@ -20,37 +22,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskload.functions.columns import bind
+from deskload.functions.columns import bind_sql
 
 # 2**27 + 1: Dekker's splitting constant for IEEE doubles.
-_SPLITTER = 134217729.0
+_SPLITTER = "134217729D"
 
 
-def round2_scaled(x: Column) -> Column:
-    return F.rint(x * F.lit(100.0)) / F.lit(100.0)
+def round2_scaled_sql(x: str) -> str:
+    return f"(rint(({x}) * 100D) / 100D)"
 
 
-def round2_exact(x: Column) -> Column:
+def round2_exact_sql(x: str) -> str:
     """Round the exact value of ``x`` to two decimals, halves to even.
 
     ``p = x * 100`` is rounded once by the multiplication.  Dekker's split gives
     the sign of the error ``e = x * 100 - p`` exactly; when ``p`` sits on a half
     the sign decides the direction, otherwise ``rint(p)`` is already right.
     """
-    return bind(_round2_exact, x)
-
-
-def _round2_exact(x: Column) -> Column:
-    hundred = F.lit(100.0)
-    p = x * hundred
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    err = (hi * hundred - p) + (x - hi) * hundred
-    low = F.floor(p).cast("double")
-    on_half = (p - low) == F.lit(0.5)
-    rounded = (
-        F.when(on_half & (err > 0), low + 1.0)
-        .when(on_half & (err < 0), low)
-        .otherwise(F.rint(p))
-    )
-    return rounded / hundred
+
+    def exact(v: str) -> str:
+        p = f"({v} * 100D)"
+        c = f"({v} * {_SPLITTER})"
+        hi = f"({c} - ({c} - {v}))"
+        err = f"(({hi} * 100D - {p}) + ({v} - {hi}) * 100D)"
+        low = f"CAST(floor({p}) AS DOUBLE)"
+        half = f"({p} - {low} = 0.5D)"
+        return (
+            f"((CASE WHEN {half} AND {err} > 0D THEN {low} + 1D "
+            f"WHEN {half} AND {err} < 0D THEN {low} ELSE rint({p}) END) / 100D)"
+        )
+
+    return bind_sql(exact, f"CAST({x} AS DOUBLE)")
+
+
+def round2_scaled(x: str) -> Column:
+    return F.expr(round2_scaled_sql(x))
+
+
+def round2_exact(x: str) -> Column:
+    return F.expr(round2_exact_sql(x))

@@ -12,8 +12,7 @@ from __future__ import annotations
 import math
 from functools import lru_cache
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from deskload.functions.columns import double_sql
 
 
 def _central_probability(t: float, df: int) -> float:
@@ -58,11 +57,9 @@ def t_critical(alpha: float, df: int) -> float:
     return 0.5 * (lo + hi)
 
 
-def t_critical_column(alpha: float, df: Column, max_df: int) -> Column:
-    """Critical value for a degrees-of-freedom column; NULL where df is outside 1..max_df."""
+def t_critical_sql(alpha: float, df: str, max_df: int) -> str:
+    """Critical value for a degrees-of-freedom expression; NULL outside 1..max_df."""
     if max_df < 1:
-        return F.lit(None).cast("double")
-    pairs = []
-    for k in range(1, max_df + 1):
-        pairs += [F.lit(k), F.lit(t_critical(alpha, k))]
-    return F.try_element_at(F.create_map(*pairs), df.cast("int"))
+        return "CAST(NULL AS DOUBLE)"
+    pairs = ", ".join(f"{k}, {double_sql(t_critical(alpha, k))}" for k in range(1, max_df + 1))
+    return f"try_element_at(map({pairs}), CAST({df} AS INT))"

@@ -54,7 +54,7 @@ def dense_scored(series: DataFrame, n_intervals: int, methods: Mapping[str, tupl
     cols = []
     for name, (robust, alpha) in methods.items():
         lo, hi = dense_band(n_intervals, robust, alpha)
-        cols.append(classify_load(F.col("count_last_period"), lo, hi).alias(name))
+        cols.append(classify_load("count_last_period", lo, hi).alias(name))
     return df.select("*", *cols)
 
 
@@ -102,7 +102,7 @@ def sparse_scored(
     cols = []
     for name, (robust, alpha) in methods.items():
         lo, hi = sparse_band(n_intervals, alpha, _centre_suffix(robust))
-        cols.append(classify_load(F.col("count_last_period"), lo, hi).alias(name))
+        cols.append(classify_load("count_last_period", lo, hi).alias(name))
     return df.select("*", *cols)
 
 
@@ -119,7 +119,7 @@ def sparse_detail(series: DataFrame, keys: Sequence[str], settings: ScoreSetting
         F.col("count_last_period").cast("long"),
         F.col("centre").alias("count_mean_calc_period"),
         F.col("sem").alias("count_sem_calc_period"),
-        classify_load(F.col("count_last_period"), lo, hi).alias("score_value"),
+        classify_load("count_last_period", lo, hi).alias("score_value"),
     )
 
 

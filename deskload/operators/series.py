@@ -107,14 +107,14 @@ def dense_interval_rows(
     """
     last_day = grid_start + dt.timedelta(days=n_intervals * interval_days)
     day = F.col(date_col)
-    p = F.datediff(day, F.lit(grid_start))
-    b = F.floor(p / F.lit(interval_days)).cast("int")
-    on_edge = ((p % F.lit(interval_days)) == 0) & (p > 0)
-    indexes = F.when(on_edge, F.array(b - 1, b)).otherwise(F.array(b))
-    indexes = F.filter(indexes, lambda i: i < F.lit(n_intervals))
-    return (
-        extract.where(day.between(F.lit(grid_start), F.lit(last_day)))
-        .withColumn("interval_index", F.explode(indexes))
+    p = f"datediff({date_col}, DATE'{grid_start}')"
+    b = f"CAST(floor({p} / {interval_days}) AS INT)"
+    indexes = (
+        f"filter(CASE WHEN {p} % {interval_days} = 0 AND {p} > 0 THEN array({b} - 1, {b}) "
+        f"ELSE array({b}) END, i -> i < {n_intervals})"
+    )
+    return extract.where(day.between(F.lit(grid_start), F.lit(last_day))).withColumn(
+        "interval_index", F.explode(F.expr(indexes))
     )
 
 
@@ -147,8 +147,7 @@ def interval_count_arrays(
     aggregates partially on every task before the second, small shuffle.
     """
     distinct = tagged.select(*keys, index_col, id_col).where(F.col(id_col).isNotNull()).distinct()
-    idx = F.col(index_col)
-    per_index = [F.count(F.when(idx == i, F.lit(1))).alias(f"_c{i}") for i in range(size)]
+    per_index = [F.expr(f"count(CASE WHEN {index_col} = {i} THEN 1 END)").alias(f"_c{i}") for i in range(size)]
     return distinct.groupBy(*keys).agg(*per_index).select(
         *keys, F.array(*[F.col(f"_c{i}") for i in range(size)]).alias("counts")
     )
@@ -269,5 +268,5 @@ def sparse_series(
     return counted.where(F.element_at("counts", 1) > 0).select(
         *keys,
         F.element_at("counts", 1).alias("count_last_period"),
-        F.filter(F.slice("counts", 2, n_buckets - 1), lambda x: x > 0).alias("history"),
+        F.expr(f"filter(slice(counts, 2, {n_buckets - 1}), x -> x > 0)").alias("history"),
     )

@@ -20,34 +20,43 @@ Sparse scorer (history of the k non-empty older buckets):
     k < 2; edges stay unrounded.
 
 ``r2`` and ``p2`` are the two rounding rules of :mod:`deskload.functions.rounding`.
+Formulas are Spark SQL text (see :mod:`deskload.functions.columns`); band
+functions return the text of their two edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskload.functions.columns import bind, square
-from deskload.functions.rounding import round2_exact, round2_scaled
-from deskload.functions.student_t import t_critical_column
+from deskload.functions.columns import array_sum_sql, bind_sql, double_sql, fresh
+from deskload.functions.rounding import round2_exact_sql, round2_scaled_sql
+from deskload.functions.student_t import t_critical, t_critical_sql
 
 
-def _sum(arr: Column) -> Column:
-    """Left-to-right double sum of an array."""
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+def exact_median_sql(arr: str, size: str) -> str:
+    """Median of a numeric array, averaging the two middle values; NULL if empty."""
 
+    def middle(ordered: str, n: str) -> str:
+        half = f"CAST(floor({n} / 2) AS INT)"
+        upper = f"CAST(try_element_at({ordered}, {half} + 1) AS DOUBLE)"
+        lower = f"CAST(try_element_at({ordered}, greatest({half}, 1)) AS DOUBLE)"
+        return f"(CASE WHEN {n} % 2 = 1 THEN {upper} ELSE ({lower} + {upper}) / 2D END)"
+
+    return bind_sql(middle, f"array_sort({arr})", size)
 
-def exact_median(arr: Column, size: Column | int) -> Column:
-    """Median of a numeric array, averaging the two middle values; NULL if empty."""
-    n = F.lit(size) if isinstance(size, int) else size
 
-    def middle(ordered: Column, count: Column) -> Column:
-        half = F.floor(count / 2).cast("int")
-        upper = F.try_element_at(ordered, half + 1).cast("double")
-        lower = F.try_element_at(ordered, half).cast("double")
-        return F.when(count % 2 == 1, upper).otherwise((lower + upper) / 2.0)
+def _squared_deviation_sum(arr: str, centre: str, round_each: bool) -> str:
+    """Sum over ``arr`` of ``(x - centre)^2``, each term rounded by r2 if asked."""
 
-    return bind(middle, F.array_sort(arr), n)
+    def body(c: str) -> str:
+        acc, x = fresh("a"), fresh("x")
+        term = f"((CAST({x} AS DOUBLE) - {c}) * (CAST({x} AS DOUBLE) - {c}))"
+        if round_each:
+            term = round2_scaled_sql(term)
+        return f"aggregate({arr}, 0D, ({acc}, {x}) -> {acc} + {term})"
+
+    return bind_sql(body, centre)
 
 
 # ------------------------------------------------------------------ dense
@@ -56,32 +65,29 @@ def exact_median(arr: Column, size: Column | int) -> Column:
 def with_dense_stats(series: DataFrame, n_intervals: int) -> DataFrame:
     """Add mean, median, mean_rounded, variance, std and sem of the dense history."""
     k = n_intervals - 1
-    h = F.col("history")
-    mean = _sum(h) / F.lit(float(k))
-    df = series.withColumn("mean", mean).withColumn("median", exact_median(h, k))
-    df = df.withColumn("mean_rounded", round2_scaled(F.col("mean")))
-    m = F.col("mean_rounded")
-    squares = F.transform(h, lambda x: round2_scaled(square(x.cast("double") - m)))
-    variance = round2_scaled(round2_scaled(_sum(squares)) / F.lit(float(k)))
-    df = df.withColumn("variance", variance)
-    df = df.withColumn("std", round2_exact(F.sqrt(F.col("variance"))))
-    df = df.withColumn("sem", round2_exact(F.col("std") / F.sqrt(F.lit(float(n_intervals)))))
-    return df
-
-
-def dense_band(n_intervals: int, robust: bool, alpha: float | None) -> tuple[Column, Column]:
+    df = series.withColumns(
+        {
+            "mean": F.expr(f"{array_sum_sql('history')} / {k}D"),
+            "median": F.expr(exact_median_sql("history", str(k))),
+        }
+    )
+    df = df.withColumn("mean_rounded", F.expr(round2_scaled_sql("mean")))
+    squares = round2_scaled_sql(_squared_deviation_sum("history", "mean_rounded", round_each=True))
+    df = df.withColumn("variance", F.expr(round2_scaled_sql(f"{squares} / {k}D")))
+    df = df.withColumn("std", F.expr(round2_exact_sql("sqrt(variance)")))
+    return df.withColumn("sem", F.expr(round2_exact_sql(f"std / sqrt({n_intervals}D)")))
+
+
+def dense_band(n_intervals: int, robust: bool, alpha: float | None) -> tuple[str, str]:
     """Integer band edges ``(lo, hi)``; needs the columns of :func:`with_dense_stats`."""
-    centre = F.col("median") if robust else F.col("mean")
+    centre = "median" if robust else "mean"
     if alpha is None:
-        half = F.col("sem")
+        half = "sem"
     else:
-        df = n_intervals - 2
-        t = t_critical_column(alpha, F.lit(df), max(df, 1))
-        half = t * F.col("std") / F.sqrt(F.lit(float(n_intervals - 1)))
+        t = double_sql(t_critical(alpha, n_intervals - 2))
+        half = f"({t} * std / sqrt({n_intervals - 1}D))"
     # Truncation toward zero, as an integer cast does.
-    lo = (centre - half).cast("long")
-    hi = (centre + half).cast("long")
-    return lo, hi
+    return f"CAST(({centre} - {half}) AS BIGINT)", f"CAST(({centre} + {half}) AS BIGINT)"
 
 
 # ----------------------------------------------------------------- sparse
@@ -93,32 +99,29 @@ def with_sparse_stats(series: DataFrame, n_intervals: int, robust: bool, suffix:
     ``suffix`` is appended to the new column names, so that statistics about
     the mean and about the median can sit side by side on one row.
     """
-    h = F.col("history")
-    size, centre_name = f"history_size{suffix}", f"centre{suffix}"
-    df = series.withColumn(size, F.size(h).cast("int"))
-    k = F.col(size)
-    centre = exact_median(h, k) if robust else _sum(h) / k.cast("double")
-    df = df.withColumn(centre_name, F.when(k == 0, F.lit(0.0)).otherwise(centre))
-    c = F.col(centre_name)
-    ssd = bind(
-        lambda centre_value: F.aggregate(
-            h, F.lit(0.0), lambda acc, x: acc + square(x.cast("double") - centre_value)
-        ),
-        c,
-    )
-    df = df.withColumn(f"std{suffix}", F.sqrt(ssd / F.lit(float(n_intervals - 1))))
-    df = df.withColumn(f"sem{suffix}", F.col(f"std{suffix}") / F.sqrt(F.lit(float(n_intervals))))
-    return df
+    size, centre = f"history_size{suffix}", f"centre{suffix}"
+    df = series.withColumn(size, F.expr("CAST(size(history) AS INT)"))
+    if robust:
+        value = exact_median_sql("history", size)
+    else:
+        value = f"{array_sum_sql('history')} / CAST({size} AS DOUBLE)"
+    df = df.withColumn(centre, F.expr(f"CASE WHEN {size} = 0 THEN 0D ELSE {value} END"))
+    ssd = _squared_deviation_sum("history", centre, round_each=False)
+    df = df.withColumn(f"std{suffix}", F.expr(f"sqrt({ssd} / {n_intervals - 1}D)"))
+    return df.withColumn(f"sem{suffix}", F.expr(f"std{suffix} / sqrt({n_intervals}D)"))
 
 
-def sparse_band(n_intervals: int, alpha: float | None, suffix: str = "") -> tuple[Column, Column]:
+def sparse_band(n_intervals: int, alpha: float | None, suffix: str = "") -> tuple[str, str]:
     """Float band edges ``(lo, hi)``; NULL when a t band has fewer than two values."""
-    c = F.col(f"centre{suffix}")
+    centre = f"centre{suffix}"
     if alpha is None:
-        half = F.col(f"sem{suffix}")
-    else:
-        k = F.col(f"history_size{suffix}")
-        # The history holds at most ceil(D/I) - 1 <= N values.
-        t = t_critical_column(alpha, k - 1, max(n_intervals, 1))
-        half = F.when(k >= 2, t * F.col(f"std{suffix}") / F.sqrt(k.cast("double")))
-    return c - half, c + half
+        half = f"sem{suffix}"
+        return f"({centre} - {half})", f"({centre} + {half})"
+    k = f"history_size{suffix}"
+    # The history holds at most ceil(D/I) - 1 <= N values.
+    t = t_critical_sql(alpha, f"{k} - 1", max(n_intervals, 1))
+    half = f"({t} * std{suffix} / sqrt(CAST({k} AS DOUBLE)))"
+    return (
+        f"(CASE WHEN {k} >= 2 THEN {centre} - {half} END)",
+        f"(CASE WHEN {k} >= 2 THEN {centre} + {half} END)",
+    )

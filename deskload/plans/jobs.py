@@ -134,7 +134,7 @@ def bands_dense(spark: SparkSession, tables_dir: str, robust: bool = False, alph
     DEFAULTS.with_method(robust, alpha).check()
     df = with_dense_stats(count_series_dense(spark, tables_dir), n)
     lo, hi = dense_band(n, robust, alpha)
-    return df.select("assignee_id", "status", lo.alias("lo"), hi.alias("hi"))
+    return df.select("assignee_id", "status", F.expr(lo).alias("lo"), F.expr(hi).alias("hi"))
 
 
 def _score_by_status(spark, tables_dir, robust=False, alpha=None):
@@ -207,7 +207,7 @@ def bands_sparse(spark: SparkSession, tables_dir: str, robust: bool = False, alp
     DEFAULTS.with_method(robust, alpha).check(by_channel=True)
     df = with_sparse_stats(count_series_sparse(spark, tables_dir), DEFAULTS.n_intervals, robust)
     lo, hi = sparse_band(DEFAULTS.n_intervals, alpha)
-    return df.select(*_CHANNEL_KEYS, lo.alias("lo"), hi.alias("hi"))
+    return df.select(*_CHANNEL_KEYS, F.expr(lo).alias("lo"), F.expr(hi).alias("hi"))
 
 
 def _score_by_channel(spark, tables_dir, robust=False, alpha=None):

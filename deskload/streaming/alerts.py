@@ -38,11 +38,13 @@ def over_band(counts: DataFrame, n_intervals: int) -> DataFrame:
     series = sparse_series_from_counts(counts, KEYS)
     stats = with_sparse_stats(series, n_intervals, robust=False)
     _, hi = sparse_band(n_intervals, None)
-    return stats.where(F.col("count_last_period") > hi).select(
+    return stats.withColumn("band_hi", F.expr(hi)).where(
+        F.col("count_last_period") > F.col("band_hi")
+    ).select(
         *KEYS,
         F.col("count_last_period").cast("long"),
         F.col("centre").alias("band_centre"),
-        hi.alias("band_hi"),
+        "band_hi",
     )
 
 

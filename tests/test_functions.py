@@ -19,9 +19,8 @@ from deskload.functions.student_t import t_critical
     [(0.025, 0.02, 0.03), (0.545, 0.55, 0.55), (1.015, 1.01, 1.01), (2.675, 2.68, 2.67)],
 )
 def test_two_rounding_rules_on_ties(spark, x, scaled, exact):
-    row = spark.range(1).select(
-        round2_scaled(F.lit(x)).alias("s"), round2_exact(F.lit(x)).alias("e")
-    ).first()
+    df = spark.createDataFrame([(x,)], "x double")
+    row = df.select(round2_scaled("x").alias("s"), round2_exact("x").alias("e")).first()
     assert row["s"] == scaled
     assert row["e"] == exact
 
@@ -33,7 +32,7 @@ def test_rounding_matches_numpy_and_python_on_many_values(spark):
     values += [math.sqrt(k / 100) for k in range(0, 5000)]
     values += [math.sqrt(k / 100) / 3.0 for k in range(0, 2000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = df.select("x", round2_scaled(F.col("x")).alias("s"), round2_exact(F.col("x")).alias("e")).collect()
+    got = df.select("x", round2_scaled("x").alias("s"), round2_exact("x").alias("e")).collect()
     for r in got:
         assert r["s"] == float(np.round(r["x"], 2)), r["x"]
         assert r["e"] == round(r["x"], 2), r["x"]
@@ -81,4 +80,4 @@ def test_student_t_rejects_bad_arguments():
 def test_classifier(spark, lo, hi, count, score):
     as_float = (lambda v: None if v is None else float(v))
     df = spark.createDataFrame([(as_float(lo), as_float(hi), count)], "lo double, hi double, c long")
-    assert df.select(classify_load(F.col("c"), F.col("lo"), F.col("hi"))).first()[0] == score
+    assert df.select(classify_load("c", "lo", "hi")).first()[0] == score
