@@ -22,6 +22,7 @@ from deskload.operators.scoring import (
     score_dense,
     score_sparse,
     score_totals,
+    sparse_scored,
 )
 from deskload.operators.settings import validate_settings
 from deskload.session import work_dir
@@ -101,36 +102,58 @@ def settings_backfill(spark: SparkSession, tickets: DataFrame, settings_table: D
     """Detail rows of every valid requested run, tagged with its run_id.
 
     The settings table is a small control table (one row per requested run);
-    its valid rows are read on the driver to build one scoring plan per run.
-    Status runs leave ``channel`` NULL.
+    its valid rows are read on the driver to build the plans.  Runs that differ
+    only in their method (same scorer, anchor, look-back and interval) share one
+    count pass: their scores are columns of one scored series, and each group
+    row is expanded into one row per run.  Status runs leave ``channel`` NULL.
     """
     valid = settings_table.join(
         validate_settings(settings_table).where("valid").select("run_id"), "run_id", "left_semi"
     )
+    groups: dict[tuple, list] = {}
+    for row in valid.orderBy("run_id").collect():
+        key = (bool(row["by_channel"]), row["as_of"], int(row["period_days"]), int(row["interval_days"]))
+        groups.setdefault(key, []).append(row)
     status_extract = ticket_extract(tickets, DEFAULT_FIELDS)
     channel_extract = ticket_extract(tickets, CHANNEL_FIELDS)
     parts = []
-    for row in valid.orderBy("run_id").collect():
-        settings = ScoreSettings(
-            as_of=row["as_of"],
-            period_days=int(row["period_days"]),
-            interval_days=int(row["interval_days"]),
-            robust=bool(row["use_median"]),
-            alpha=row["alpha"],
-        )
-        if row["by_channel"]:
-            detail = score_sparse(channel_extract, settings)
+    for (by_channel, as_of, period, interval), rows in groups.items():
+        settings = ScoreSettings(as_of, period, interval)
+        methods = {f"score_{r['run_id']}": (bool(r["use_median"]), r["alpha"]) for r in rows}
+        for r in rows:
+            settings.with_method(bool(r["use_median"]), r["alpha"]).check(by_channel)
+        if by_channel:
+            keys = ["assignee_id", "status", "channel"]
+            scored = sparse_scored(S.sparse_series(channel_extract, settings), settings.n_intervals, methods)
         else:
-            detail = score_dense(status_extract, settings).withColumn(
-                "channel", F.lit(None).cast("string")
+            keys = ["assignee_id", "status"]
+            scored = dense_scored(S.dense_series(status_extract, settings), settings.n_intervals, methods)
+        per_run = []
+        for r in rows:
+            if by_channel:
+                tag = "_median" if r["use_median"] else "_mean"
+                centre, sem = F.col(f"centre{tag}"), F.col(f"sem{tag}")
+            else:
+                centre, sem = F.col("mean_rounded"), F.col("sem")
+            per_run.append(
+                F.struct(
+                    F.lit(r["run_id"]).cast("long").alias("run_id"),
+                    centre.alias("count_mean_calc_period"),
+                    sem.alias("count_sem_calc_period"),
+                    F.col(f"score_{r['run_id']}").alias("score_value"),
+                )
             )
+        channel = F.col("channel") if by_channel else F.lit(None).cast("string")
         parts.append(
-            detail.select(
-                F.lit(row["run_id"]).cast("long").alias("run_id"),
+            scored.select(*keys, "count_last_period", F.explode(F.array(*per_run)).alias("_r")).select(
+                "_r.run_id",
                 "assignee_id",
                 "status",
-                "channel",
-                *DETAIL_COLUMNS,
+                channel.alias("channel"),
+                F.col("count_last_period").cast("long"),
+                "_r.count_mean_calc_period",
+                "_r.count_sem_calc_period",
+                "_r.score_value",
             )
         )
     if not parts:
