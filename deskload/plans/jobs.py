@@ -16,7 +16,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from deskload.config import ScoreSettings
 from deskload.operators import approx, series as S, versions
@@ -24,7 +23,6 @@ from deskload.operators.scoring import (
     METHODS,
     compare_methods_dense,
     compare_methods_sparse,
-    dense_detail,
     dense_scored,
     score_dense,
     score_sparse,

@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from deskload.functions.classify import classify_load
 from deskload.functions.rounding import round2_exact, round2_scaled

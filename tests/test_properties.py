@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings, settings_problem
 from deskload.operators import scoring
-from deskload.operators import series as S
 from deskload.plans import jobs
 from deskload.sources.tickets import ticket_extract
 
