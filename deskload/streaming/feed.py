@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskload.config import FINISHED_STATUSES
-from deskload.session import path_exists
+from deskload.session import list_dirs, path_exists
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -89,13 +89,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
 
 
 def read_batches(
-    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    before: int | None = None,
+    after: int | None = None,
 ) -> DataFrame:
-    """Rows of all written batches (only those with id < ``before`` if given)."""
-    if not path_exists(spark, root):
+    """Rows of the written batches with ``after < batch_id < before`` (bounds optional)."""
+    if not path_exists(spark, root) or not any(d.startswith("batch_id=") for d in list_dirs(spark, root)):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     df = spark.read.schema(with_batch).parquet(root)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)
     return df.drop("batch_id")

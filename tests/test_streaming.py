@@ -140,3 +140,21 @@ def test_snapshot_stream_lands_each_row_once(spark, sf001, scratch):
     parsed = batch_snapshots.parse_snapshot_rows(raw)
     assert rows_of(snapshots.read_good_rows(spark, out)) == rows_of(batch_snapshots.good_rows(parsed))
     assert rows_of(snapshots.read_quarantine(spark, out)) == rows_of(batch_snapshots.quarantined_rows(parsed))
+
+
+def test_compacted_state_reads_the_same(spark, sf001, scratch, staged_feed):
+    landing, state, ck = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ck"
+    land(staged_feed, landing)
+    upsert.start_ticket_state(read_stream(spark, landing, CHANGE_SCHEMA, 1), state, ck, compact_every=2)
+    import os
+
+    assert sorted(os.listdir(f"{state}/_bases")) == ["through=1", "through=3", "through=5"]
+    changes = spark.read.parquet(f"{sf001}/ticket_changes.parquet")
+    expected = versions.last_events(changes).where(F.col("op") != "delete").select(
+        F.col("ticket_id").alias("id"), "created_at", F.col("changed_at").alias("updated_at"),
+        "status", "assignee_id", "channel",
+    )
+    assert rows_of(upsert.read_ticket_state(spark, state)) == rows_of(expected)
+    # Replaying a compacting batch rebuilds its base from the earlier one.
+    upsert.upsert_batch(batch_input(spark, ck, 3), 3, state, compact_every=2)
+    assert rows_of(upsert.read_ticket_state(spark, state)) == rows_of(expected)
