@@ -54,24 +54,25 @@ def key_grid(
     dimension is taken independently, so pairs that never occur together are
     included.
 
-    The entities and dimension values come from one distinct-projection of the
-    input, which Spark computes once and reuses for both.  The status dimension
-    is bounded by the list of finished statuses and is broadcast; any other
-    dimension is left to adaptive execution, which broadcasts it once its
-    measured size is below the broadcast threshold and otherwise distributes
-    the product.
+    The status dimension can only hold the finished statuses, so each entity
+    is expanded into that fixed list and kept where the status occurs at all
+    (a semi-join against at most that many rows, broadcast).  Any other
+    dimension has no such bound; its product with the entities is the result
+    itself, and adaptive execution broadcasts the dimension once its measured
+    size is below the broadcast threshold, or distributes the product.
     """
     observed = finished.select(entity, *dims).distinct()
-    entities = observed.where(F.col(entity).isNotNull()).select(entity).distinct()
-    grid = entities
+    grid = observed.where(F.col(entity).isNotNull()).select(entity).distinct()
     for d in dims:
         values = observed.where(F.col(d).isNotNull()).select(d).distinct()
         if d == status_col:
-            values = values.where(F.col(d).isin(*FINISHED_STATUSES))
-            grid = grid.crossJoin(F.broadcast(values))
+            listed = F.array(*[F.lit(s) for s in FINISHED_STATUSES])
+            grid = grid.select("*", F.explode(listed).alias(d)).join(
+                F.broadcast(values.where(F.col(d).isin(*FINISHED_STATUSES))), d, "left_semi"
+            )
         else:
             grid = grid.crossJoin(values)
-    return grid
+    return grid.select(entity, *dims)
 
 
 # ---------------------------------------------------------- dense intervals

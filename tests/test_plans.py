@@ -32,10 +32,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
         assert "description" not in line and "subject" not in line
 
 
-def test_status_dimension_is_the_only_broadcast_of_the_grid(spark, sf001):
+def test_status_grid_needs_no_cross_product(spark, sf001):
     text = plan_text(jobs.key_grid(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in text
-    assert "ReadSchema: struct<status:string>" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "LeftSemi" in text
 
 
 @pytest.mark.parametrize(
