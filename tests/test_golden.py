@@ -187,3 +187,29 @@ def test_key_order_is_opt_in(golden):
 
     ordered = in_key_order(score_dense(golden, SETTINGS), ["assignee_id", "status"]).collect()
     assert [r["assignee_id"] for r in ordered] == sorted(HISTORIES)
+
+
+def test_extract_keeps_exact_finished_statuses_only(spark):
+    from deskload.sources.tickets import TICKET_SCHEMA, ticket_extract
+
+    # Made-up ticket versions for the test, with dirty status spellings.
+    statuses = ["closed", "solved", "Closed", "closed ", " solved", "SOLVED", "open", "pending"]
+    rows = []
+    for i, status in enumerate(statuses):
+        row = [None] * len(TICKET_SCHEMA)
+        row[0], row[1], row[2], row[6] = i, dt.datetime(2018, 3, 1, 23, 59), dt.datetime(2018, 3, 2, 0, 0), status
+        rows.append(tuple(row))
+    tickets = spark.createDataFrame(rows, TICKET_SCHEMA)
+    got = ticket_extract(tickets).collect()
+    assert sorted(r["status"] for r in got) == ["closed", "solved"]
+    assert {r["updated"] for r in got} == {dt.date(2018, 3, 2)}
+    assert {r["created"] for r in got} == {dt.date(2018, 3, 1)}
+    assert all(r["assignee_id"] is None for r in got)
+
+
+def test_command_line_lists_jobs():
+    from deskload.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"score_by_status", "stream_ticket_upsert", "publish_settings_runs"} <= set(names)
+    assert all(callable(fn) for fn in names.values())
