@@ -12,7 +12,9 @@ Each micro-batch therefore keeps two small tables up to date:
 The current counts are the sums of ``counts`` over all batches.  A replayed
 batch compares against the batches before it only and rewrites its own
 folders, so restarts never count a ticket twice; late events simply add a key
-to their own, older bucket.
+to their own, older bucket.  Every ``compact_every`` batches the sums so far
+are written as a base, so reading the counts merges one base and the batches
+after it.  (The key table needs no such step: each key is stored once.)
 
 Buckets are whole intervals counted back from an anchor day: bucket ``b``
 spans the days ``as_of - I*b - (I-1)`` to ``as_of - I*b``.  With a look-back
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from deskload.session import list_dirs, path_exists
 from deskload.streaming.feed import (
     batch_path,
     finished_events,
@@ -74,6 +77,7 @@ def count_batch(
     as_of: dt.date,
     interval_days: int,
     period_days: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Record the batch's newly seen keys and their counts under ``root``."""
     spark = batch.sparkSession
@@ -84,13 +88,18 @@ def count_batch(
     earlier = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=batch_id).join(
         buckets, "bucket", "left_semi"
     )
-    fresh = seen.join(earlier, [*KEYS, "bucket", "ticket_id"], "left_anti")
+    fresh_keys = seen.join(earlier, [*KEYS, "bucket", "ticket_id"], "left_anti")
     write_batch(
-        fresh.select(*[f.name for f in KEY_SCHEMA]), f"{root}/keys", batch_id, partition_by="bucket"
+        fresh_keys.select(*[f.name for f in KEY_SCHEMA]), f"{root}/keys", batch_id, partition_by="bucket"
     )
     written = spark.read.schema(KEY_SCHEMA).parquet(batch_path(f"{root}/keys", batch_id))
     increments = written.groupBy(*KEYS, "bucket").agg(F.count(F.lit(1)).alias("ticket_count"))
     write_batch(increments, f"{root}/counts", batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        # Built from an earlier base only, so a replay never reads what it rewrites.
+        read_counts(spark, root, through=batch_id, base_through=batch_id - 1).write.mode(
+            "overwrite"
+        ).parquet(f"{_bases_root(root)}/through={batch_id}")
 
 
 def start_counts(
@@ -101,24 +110,51 @@ def start_counts(
     interval_days: int,
     period_days: int | None = None,
     after_batch=None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Run the stream into the key and count tables until all landed files are counted.
 
-    ``after_batch(batch_id)``, if given, runs after each batch's counts are
-    written (used to raise alerts on the updated counts).
+    ``after_batch(spark, batch_id)``, if given, runs after each batch's counts
+    are written (used to raise alerts on the updated counts).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        count_batch(batch, batch_id, root, as_of, interval_days, period_days)
+        count_batch(batch, batch_id, root, as_of, interval_days, period_days, compact_every)
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
     return run_available(events.writeStream.foreachBatch(handle), checkpoint)
 
 
-def read_counts(spark: SparkSession, root: str, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Current ``keys, bucket, ticket_count`` over all batches."""
-    increments = read_batches(spark, f"{root}/counts", COUNT_SCHEMA)
+def _bases_root(root: str) -> str:
+    return f"{root}/count_bases"
+
+
+def _latest_base(spark: SparkSession, root: str, through: int | None) -> int | None:
+    done = []
+    for name in list_dirs(spark, _bases_root(root)):
+        batch = int(name.split("=", 1)[1])
+        if (through is None or batch <= through) and path_exists(
+            spark, f"{_bases_root(root)}/{name}/_SUCCESS"
+        ):
+            done.append(batch)
+    return max(done) if done else None
+
+
+def read_counts(
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str] = KEYS,
+    through: int | None = None,
+    base_through: int | None = None,
+) -> DataFrame:
+    """Current ``keys, bucket, ticket_count``: the latest base plus later increments."""
+    base = _latest_base(spark, root, through if base_through is None else base_through)
+    before = None if through is None else through + 1
+    increments = read_batches(spark, f"{root}/counts", COUNT_SCHEMA, before=before, after=base)
+    if base is not None:
+        base_rows = spark.read.schema(COUNT_SCHEMA).parquet(f"{_bases_root(root)}/through={base}")
+        increments = base_rows.unionByName(increments)
     return increments.groupBy(*keys, "bucket").agg(
         F.sum("ticket_count").cast("long").alias("ticket_count")
     )

@@ -158,3 +158,19 @@ def test_compacted_state_reads_the_same(spark, sf001, scratch, staged_feed):
     # Replaying a compacting batch rebuilds its base from the earlier one.
     upsert.upsert_batch(batch_input(spark, ck, 3), 3, state, compact_every=2)
     assert rows_of(upsert.read_ticket_state(spark, state)) == rows_of(expected)
+
+
+def test_compacted_counts_read_the_same(spark, sf001, scratch, staged_feed):
+    landing, root, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
+    land(staged_feed, landing)
+    counts.start_counts(read_stream(spark, landing, CHANGE_SCHEMA, 1), root, ck, AS_OF, 7, compact_every=3)
+    import os
+
+    assert sorted(os.listdir(f"{root}/count_bases")) == ["through=2", "through=5"]
+    changes = spark.read.parquet(f"{sf001}/ticket_changes.parquet")
+    expected = counts.bucketed(changes, AS_OF, 7, None).groupBy(*counts.KEYS, "bucket").agg(
+        F.count_distinct("ticket_id").alias("ticket_count")
+    )
+    assert rows_of(counts.read_counts(spark, root)) == rows_of(expected)
+    counts.count_batch(batch_input(spark, ck, 5), 5, root, AS_OF, 7, compact_every=3)
+    assert rows_of(counts.read_counts(spark, root)) == rows_of(expected)
