@@ -213,3 +213,14 @@ def test_command_line_lists_jobs():
     names = available_jobs()
     assert {"score_by_status", "stream_ticket_upsert", "publish_settings_runs"} <= set(names)
     assert all(callable(fn) for fn in names.values())
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from deskload.__main__ import main
+    from deskload.plans import jobs
+
+    from helpers import rows_of
+
+    out = f"{scratch}/totals"
+    main(["score_by_channel_total", sf001, out])
+    assert rows_of(spark.read.parquet(out)) == rows_of(jobs.score_by_channel_total(spark, sf001))
