@@ -69,11 +69,3 @@ def settings_problem(as_of, period_days, interval_days, alpha, by_channel) -> st
     if not by_channel and alpha is not None and n < 3:
         return "too few intervals for t"
     return None
-
-
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))

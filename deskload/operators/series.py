@@ -119,24 +119,6 @@ def dense_interval_rows(
     )
 
 
-def dense_counts_long(
-    extract: DataFrame,
-    keys: Sequence[str],
-    grid_start: dt.date,
-    n_intervals: int,
-    interval_days: int,
-    id_col: str = "id",
-    date_col: str = "updated",
-) -> DataFrame:
-    """Distinct ids per ``(keys, interval_index)`` for non-empty intervals."""
-    tagged = dense_interval_rows(
-        extract.where(not_null(keys)), grid_start, n_intervals, interval_days, date_col
-    )
-    return tagged.groupBy(*keys, "interval_index").agg(
-        F.count_distinct(id_col).alias("ticket_count")
-    )
-
-
 def interval_count_arrays(
     tagged: DataFrame, keys: Sequence[str], index_col: str, size: int, id_col: str = "id"
 ) -> DataFrame:
