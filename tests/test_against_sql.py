@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the statement's rows."""
+"""Every job with an expected-result statement returns the statement's rows."""
 
 from __future__ import annotations
 
