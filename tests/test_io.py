@@ -137,3 +137,22 @@ def test_snapshot_text_rules(spark):
     assert parsed["0"]["updated"] == dt.date(2018, 3, 6)
     assert [parsed[k]["reason"] for k in "123456"] == ["created", "id", "created", "updated", "assignee_id", "id"]
     assert parsed["7"]["reason"] is None and parsed["7"]["assignee_id"] == 77
+
+
+def test_every_backfill_run_equals_its_separate_run(spark, sf001):
+    from deskload.config import ScoreSettings
+    from deskload.operators.scoring import score_sparse
+
+    tickets = jobs.tickets(spark, sf001)
+    backfill = jobs.score_settings_backfill(spark, sf001).cache()
+    valid = jobs.settings_validate(spark, sf001).where("valid").select("run_id")
+    runs_table = jobs.score_settings_table(spark, sf001).join(valid, "run_id", "left_semi").collect()
+    assert {r["run_id"] for r in runs_table} == {r[0] for r in backfill.select("run_id").distinct().collect()}
+    for r in runs_table:
+        settings = ScoreSettings(r["as_of"], r["period_days"], r["interval_days"], r["use_median"], r["alpha"])
+        if r["by_channel"]:
+            separate = score_sparse(ticket_extract(tickets, ["assignee_id", "status", "channel"]), settings)
+        else:
+            separate = score_dense(ticket_extract(tickets), settings).withColumn("channel", F.lit(None).cast("string"))
+        got = backfill.where(F.col("run_id") == r["run_id"]).drop("run_id")
+        assert rows_of(got) == rows_of(separate.select(*got.columns)), r["run_id"]
