@@ -183,8 +183,9 @@ def publish_settings_runs(
     sinks.replace_partitions(sinks.publishable(detail, developer), detail_target, "run_id")
     totals = detail.groupBy("run_id", "assignee_id").agg(F.avg("score_value").alias("score_value"))
     sinks.replace_partitions(sinks.publishable(totals, developer), total_target, "run_id")
-    columns = ["run_id", "assignee_id", "status", "channel", *DETAIL_COLUMNS, "developer"]
-    return spark.read.parquet(detail_target).select(*columns)
+    columns = ["assignee_id", "status", "channel", *DETAIL_COLUMNS, "developer"]
+    # The partition column's type is inferred on read; restore bigint.
+    return spark.read.parquet(detail_target).select(F.col("run_id").cast("long"), *columns)
 
 
 # ------------------------------------------------------------ score history
