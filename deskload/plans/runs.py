@@ -102,32 +102,41 @@ def settings_backfill(spark: SparkSession, tickets: DataFrame, settings_table: D
     """Detail rows of every valid requested run, tagged with its run_id.
 
     The settings table is a small control table (one row per requested run);
-    its valid rows are read on the driver to build the plans.  Runs that differ
-    only in their method (same scorer, anchor, look-back and interval) share one
-    count pass: their scores are columns of one scored series, and each group
-    row is expanded into one row per run.  Status runs leave ``channel`` NULL.
+    its valid rows are read on the driver to build the plans.  Runs of one
+    scorer with the same look-back and interval share one count pass when
+    their intervals line up: channel runs with the same anchor, status runs
+    whose anchors are a whole number of intervals apart (one interval grid,
+    sliced per anchor).  Their scores are columns of one scored series, and
+    each group row is expanded into one row per run.  Status runs leave
+    ``channel`` NULL.
     """
     valid = settings_table.join(
         validate_settings(settings_table).where("valid").select("run_id"), "run_id", "left_semi"
     )
     groups: dict[tuple, list] = {}
     for row in valid.orderBy("run_id").collect():
-        key = (bool(row["by_channel"]), row["as_of"], int(row["period_days"]), int(row["interval_days"]))
+        interval = int(row["interval_days"])
+        # Status runs group by anchor phase within the interval, channel runs by anchor.
+        anchor_key = row["as_of"] if row["by_channel"] else row["as_of"].toordinal() % interval
+        key = (bool(row["by_channel"]), anchor_key, int(row["period_days"]), interval)
         groups.setdefault(key, []).append(row)
     status_extract = ticket_extract(tickets, DEFAULT_FIELDS)
     channel_extract = ticket_extract(tickets, CHANNEL_FIELDS)
     parts = []
-    for (by_channel, as_of, period, interval), rows in groups.items():
-        settings = ScoreSettings(as_of, period, interval)
+    for (by_channel, _, period, interval), rows in groups.items():
         methods = {f"score_{r['run_id']}": (bool(r["use_median"]), r["alpha"]) for r in rows}
         for r in rows:
-            settings.with_method(bool(r["use_median"]), r["alpha"]).check(by_channel)
+            ScoreSettings(r["as_of"], period, interval, bool(r["use_median"]), r["alpha"]).check(by_channel)
+        n = period // interval
         if by_channel:
             keys = ["assignee_id", "status", "channel"]
-            scored = sparse_scored(S.sparse_series(channel_extract, settings), settings.n_intervals, methods)
+            settings = ScoreSettings(rows[0]["as_of"], period, interval)
+            series = S.sparse_series(channel_extract, settings).withColumn("as_of", F.lit(settings.as_of))
+            scored = sparse_scored(series, n, methods)
         else:
             keys = ["assignee_id", "status"]
-            scored = dense_scored(S.dense_series(status_extract, settings), settings.n_intervals, methods)
+            anchors = sorted({r["as_of"] for r in rows})
+            scored = dense_scored(anchor_series(status_extract, anchors, period, interval), n, methods)
         per_run = []
         for r in rows:
             if by_channel:
@@ -136,16 +145,20 @@ def settings_backfill(spark: SparkSession, tickets: DataFrame, settings_table: D
             else:
                 centre, sem = F.col("mean_rounded"), F.col("sem")
             per_run.append(
-                F.struct(
-                    F.lit(r["run_id"]).cast("long").alias("run_id"),
-                    centre.alias("count_mean_calc_period"),
-                    sem.alias("count_sem_calc_period"),
-                    F.col(f"score_{r['run_id']}").alias("score_value"),
+                F.when(
+                    F.col("as_of") == F.lit(r["as_of"]),
+                    F.struct(
+                        F.lit(r["run_id"]).cast("long").alias("run_id"),
+                        centre.alias("count_mean_calc_period"),
+                        sem.alias("count_sem_calc_period"),
+                        F.col(f"score_{r['run_id']}").alias("score_value"),
+                    ),
                 )
             )
         channel = F.col("channel") if by_channel else F.lit(None).cast("string")
+        runs_of_row = F.filter(F.array(*per_run), lambda x: x.isNotNull())
         parts.append(
-            scored.select(*keys, "count_last_period", F.explode(F.array(*per_run)).alias("_r")).select(
+            scored.select(*keys, "count_last_period", F.explode(runs_of_row).alias("_r")).select(
                 "_r.run_id",
                 "assignee_id",
                 "status",
