@@ -488,6 +488,29 @@ STREAM_SCORE_BY_CHANNEL = sparse_detail_sql(
     finished_sql(["assignee_id", "status", "channel"], _EVENT_TICKETS)
 )
 
+STATUS_SCORE_SUMMARY = f"""SELECT status,
+       CAST(count(*) FILTER (WHERE score_value = 0) AS BIGINT) AS under_loaded,
+       CAST(count(*) FILTER (WHERE score_value = 1) AS BIGINT) AS normal,
+       CAST(count(*) FILTER (WHERE score_value = 2) AS BIGINT) AS over_loaded,
+       avg(count_last_period) AS mean_current_count
+FROM ({SCORE_BY_STATUS}) d GROUP BY status"""
+
+OPEN_BACKLOG_BY_AGENT = f"""WITH v AS (
+  SELECT id, created_at, updated_at, status, assignee_id FROM tickets
+  WHERE updated_at < TIMESTAMP '{AS_OF + dt.timedelta(days=1)} 00:00:00'
+),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_latest_order(["created_at", "status", "assignee_id"])}) AS rn
+    FROM v
+  ) WHERE rn = 1
+)
+SELECT assignee_id, CAST(count(*) AS BIGINT) AS backlog_tickets,
+       min(CAST(created_at AS DATE)) AS oldest_created
+FROM latest
+WHERE status IN ('new', 'open', 'pending', 'hold') AND assignee_id IS NOT NULL
+GROUP BY assignee_id"""
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -535,4 +558,6 @@ BY_QUERY = {
     "stream_finished_counts": STREAM_FINISHED_COUNTS,
     "stream_score_by_channel": STREAM_SCORE_BY_CHANNEL,
     "stream_snapshot_validate": SNAPSHOT_VALIDATE,
+    "status_score_summary": STATUS_SCORE_SUMMARY,
+    "open_backlog_by_agent": OPEN_BACKLOG_BY_AGENT,
 }

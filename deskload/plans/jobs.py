@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings
-from deskload.operators import approx, series as S, versions
+from deskload.operators import approx, backlog, series as S, versions
 from deskload.operators.scoring import (
     METHODS,
     compare_methods_dense,
@@ -332,6 +332,16 @@ def weekly_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.weekly_score_history(_status_extract(spark, tables_dir), AS_OF, count=8, step_days=7)
 
 
+def status_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: how many agents the default dense scorer rates 0, 1 and 2."""
+    return reports.status_score_summary(score_by_status(spark, tables_dir))
+
+
+def open_backlog_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets still open per agent at the anchor day, from each ticket's latest version."""
+    return backlog.open_backlog(tickets(spark, tables_dir), AS_OF)
+
+
 def weekly_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change of each agent's dense total over the eight weekly anchors."""
     return reports.score_changes(weekly_score_history(spark, tables_dir))

@@ -114,6 +114,17 @@ def interval_rows(
     )
 
 
+def status_score_summary(detail: DataFrame) -> DataFrame:
+    """Per status: agents rated 0, 1 and 2, and the mean current count."""
+    score = F.col("score_value")
+    return detail.groupBy("status").agg(
+        F.count(F.when(score == UNDER_LOADED, 1)).alias("under_loaded"),
+        F.count(F.when(score == NORMAL, 1)).alias("normal"),
+        F.count(F.when(score == OVER_LOADED, 1)).alias("over_loaded"),
+        F.avg("count_last_period").alias("mean_current_count"),
+    )
+
+
 def score_changes(history: DataFrame, entity: str = "assignee_id") -> DataFrame:
     """Each anchor's total next to the previous anchor's, with the change.
 
