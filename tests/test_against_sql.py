@@ -11,22 +11,6 @@ from helpers import assert_same, duck
 
 NAMES = sorted(expected_sql.BY_QUERY)
 
-# Jobs whose result order or tie choice is free are still compared as row sets.
-ODD_ROW_CHECKS = [
-    "score_by_status",
-    "score_by_channel_robust_student",
-    "score_by_status_channel_dense",
-    "dense_counts",
-    "sparse_counts",
-    "ticket_latest_version",
-    "ticket_upsert",
-    "snapshot_validate",
-    "settings_validate",
-    "stream_ticket_upsert",
-    "stream_finished_counts",
-]
-
-
 def _job(name):
     return getattr(jobs, name, None) or getattr(stream_jobs, name)
 
@@ -41,6 +25,11 @@ def test_job_matches_statement(spark, sf001, con_sf001, name):
     assert_same(_job(name)(spark, sf001), con_sf001, expected_sql.BY_QUERY[name])
 
 
-@pytest.mark.parametrize("name", ODD_ROW_CHECKS)
-def test_job_matches_statement_on_odd_rows(spark, odd, name):
-    assert_same(_job(name)(spark, odd), duck(odd), expected_sql.BY_QUERY[name])
+@pytest.fixture(scope="module")
+def con_odd(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_statement_on_odd_rows(spark, odd, con_odd, name):
+    assert_same(_job(name)(spark, odd), con_odd, expected_sql.BY_QUERY[name])
