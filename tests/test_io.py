@@ -156,3 +156,14 @@ def test_every_backfill_run_equals_its_separate_run(spark, sf001):
             separate = score_dense(ticket_extract(tickets), settings).withColumn("channel", F.lit(None).cast("string"))
         got = backfill.where(F.col("run_id") == r["run_id"]).drop("run_id")
         assert rows_of(got) == rows_of(separate.select(*got.columns)), r["run_id"]
+
+
+def test_publishing_some_runs_keeps_the_other_runs(spark, sf001, scratch):
+    tickets = jobs.tickets(spark, sf001)
+    settings = jobs.score_settings_table(spark, sf001)
+    detail_t, total_t = f"{scratch}/detail", f"{scratch}/total"
+    runs.publish_settings_runs(spark, tickets, settings.where("run_id IN (1176, 4640)"), detail_t, total_t, "dev")
+    out = runs.publish_settings_runs(spark, tickets, settings.where("run_id = 3041"), detail_t, total_t, "dev")
+    assert {r[0] for r in out.select("run_id").distinct().collect()} == {1176, 3041, 4640}
+    totals = spark.read.parquet(total_t)
+    assert {r[0] for r in totals.select("run_id").distinct().collect()} == {1176, 3041, 4640}
