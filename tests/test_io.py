@@ -167,3 +167,22 @@ def test_publishing_some_runs_keeps_the_other_runs(spark, sf001, scratch):
     assert {r[0] for r in out.select("run_id").distinct().collect()} == {1176, 3041, 4640}
     totals = spark.read.parquet(total_t)
     assert {r[0] for r in totals.select("run_id").distinct().collect()} == {1176, 3041, 4640}
+
+
+def test_tickets_read_from_a_catalog_view_or_csv_match_parquet(spark, sf001, scratch):
+    from deskload.sources.tickets import read_tickets
+
+    parquet = read_tickets(spark, f"{sf001}/tickets.parquet")
+    spark.read.parquet(f"{sf001}/tickets.parquet").createOrReplaceTempView("tickets_view")
+    from_view = read_tickets(spark, table="tickets_view")
+    assert from_view.schema == parquet.schema
+    assert rows_of(ticket_extract(from_view)) == rows_of(ticket_extract(parquet))
+    csv_path = f"{scratch}/tickets_csv"
+    # Spark's CSV writer trims spaces by default, which would turn 'closed ' into a finished status.
+    parquet.select("id", "created_at", "updated_at", "status", "assignee_id").write.options(
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(csv_path)
+    narrow = spark.read.option("header", "true").schema(
+        "id long, created_at timestamp_ntz, updated_at timestamp_ntz, status string, assignee_id long"
+    ).csv(csv_path)
+    assert rows_of(ticket_extract(narrow)) == rows_of(ticket_extract(parquet))
