@@ -6,7 +6,9 @@ centre, standard-error band over the non-empty history buckets).  A group whose
 current count lies above the top of its band for the first time gets one alert
 row, tagged with the batch that raised it.  Replays compare only against
 earlier batches' alerts and rewrite their own folder, so each group is alerted
-once.
+once.  ``detected_at`` is the latest current-interval event of the group in
+the batch that raised the alert; it is NULL when the crossing came from the
+band alone (late events moving the history).
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 
 from deskload.operators.series import sparse_series_from_counts
 from deskload.operators.stats import sparse_band, with_sparse_stats
+import datetime as dt
+
 from deskload.streaming.counts import KEYS, read_counts
-from deskload.streaming.feed import read_batches, write_batch
+from deskload.streaming.feed import finished_events, read_batches, write_batch
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -29,6 +33,7 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("band_centre", T.DoubleType()),
         T.StructField("band_hi", T.DoubleType()),
         T.StructField("alert_batch", T.LongType()),
+        T.StructField("detected_at", T.TimestampNTZType()),
     ]
 )
 
@@ -49,12 +54,28 @@ def over_band(counts: DataFrame, n_intervals: int) -> DataFrame:
 
 
 def alert_batch(
-    spark: SparkSession, batch_id: int, counts_root: str, alerts_root: str, n_intervals: int
+    batch: DataFrame,
+    batch_id: int,
+    counts_root: str,
+    alerts_root: str,
+    as_of: dt.date,
+    interval_days: int,
+    n_intervals: int,
 ) -> None:
+    spark = batch.sparkSession
     crossing = over_band(read_counts(spark, counts_root), n_intervals)
     earlier = read_batches(spark, alerts_root, ALERT_SCHEMA, before=batch_id).select(*KEYS)
-    fresh = crossing.join(earlier, list(KEYS), "left_anti").withColumn(
-        "alert_batch", F.lit(batch_id).cast("long")
+    age = F.datediff(F.lit(as_of), F.to_date("changed_at"))
+    latest = (
+        finished_events(batch)
+        .where((age >= 0) & (age < interval_days))
+        .groupBy(*KEYS)
+        .agg(F.max("changed_at").alias("detected_at"))
+    )
+    fresh = (
+        crossing.join(earlier, list(KEYS), "left_anti")
+        .join(latest, list(KEYS), "left")
+        .withColumn("alert_batch", F.lit(batch_id).cast("long"))
     )
     write_batch(fresh.select(*[f.name for f in ALERT_SCHEMA]), alerts_root, batch_id)
 

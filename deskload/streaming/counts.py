@@ -114,14 +114,14 @@ def start_counts(
 ) -> StreamingQuery:
     """Run the stream into the key and count tables until all landed files are counted.
 
-    ``after_batch(spark, batch_id)``, if given, runs after each batch's counts
+    ``after_batch(batch, batch_id)``, if given, runs after each batch's counts
     are written (used to raise alerts on the updated counts).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         count_batch(batch, batch_id, root, as_of, interval_days, period_days, compact_every)
         if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
+            after_batch(batch, batch_id)
 
     return run_available(events.writeStream.foreachBatch(handle), checkpoint)
 

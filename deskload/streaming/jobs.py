@@ -71,8 +71,8 @@ def stream_overload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         s.as_of,
         s.interval_days,
         s.period_days,
-        after_batch=lambda sp, batch_id: alerts.alert_batch(
-            sp, batch_id, tables, alert_root, s.n_intervals
+        after_batch=lambda batch, batch_id: alerts.alert_batch(
+            batch, batch_id, tables, alert_root, s.as_of, s.interval_days, s.n_intervals
         ),
     )
     return alerts.read_alerts(spark, alert_root)

@@ -114,12 +114,15 @@ def test_alerts_are_raised_once_per_group(spark, scratch, staged_feed):
     land(staged_feed, landing)
     counts.start_counts(
         read_stream(spark, landing, CHANGE_SCHEMA, 1), root, ck, AS_OF, 7, 63,
-        after_batch=lambda sp, b: alerts.alert_batch(sp, b, root, alert_root, 9),
+        after_batch=lambda batch, b: alerts.alert_batch(batch, b, root, alert_root, AS_OF, 7, 9),
     )
     raised = alerts.read_alerts(spark, alert_root)
     assert raised.count() > 0
     assert raised.select(*counts.KEYS).distinct().count() == raised.count()
     assert raised.where("count_last_period <= band_hi").count() == 0
+    detected = raised.where("detected_at IS NOT NULL").collect()
+    assert detected
+    assert all(AS_OF - dt.timedelta(days=6) <= r["detected_at"].date() <= AS_OF for r in detected)
 
 
 def test_snapshot_stream_lands_each_row_once(spark, sf001, scratch):
