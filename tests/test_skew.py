@@ -59,3 +59,21 @@ def test_first_count_shuffle_is_keyed_by_the_ticket_too(spark):
         S.dense_series(df, SETTINGS).explain("formatted")
     exchanges = [line for line in out.getvalue().splitlines() if "hashpartitioning(" in line]
     assert any("id#" in line and "interval_index" in line for line in exchanges), exchanges
+
+
+def test_sparse_counts_with_random_days_are_exact(spark):
+    rng = random.Random(5)
+    rows = []
+    for n in range(6000):
+        agent = 1 if n % 3 == 0 else rng.randint(2, 30)
+        day = AS_OF - dt.timedelta(days=rng.randint(-5, 70))
+        channel = rng.choice(["email", "chat", "Email", None])
+        rows.append((rng.randint(1, 1500), day, agent, rng.choice(["closed", "solved"]), channel))
+    df = spark.createDataFrame(rows, "id long, updated date, assignee_id long, status string, channel string")
+    expected = defaultdict(set)
+    for ticket, day, agent, status, channel in rows:
+        age = (AS_OF - day).days
+        if channel is not None and 0 <= age < 63:
+            expected[(agent, status, channel, age // 7)].add(ticket)
+    got = {tuple(r[:4]): r[4] for r in S.sparse_counts(df, SETTINGS).collect()}
+    assert got == {k: len(v) for k, v in expected.items()}
