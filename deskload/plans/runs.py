@@ -115,10 +115,14 @@ def settings_backfill(spark: SparkSession, tickets: DataFrame, settings_table: D
     )
     groups: dict[tuple, list] = {}
     for row in valid.orderBy("run_id").collect():
-        interval = int(row["interval_days"])
-        # Status runs group by anchor phase within the interval, channel runs by anchor.
-        anchor_key = row["as_of"] if row["by_channel"] else row["as_of"].toordinal() % interval
-        key = (bool(row["by_channel"]), anchor_key, int(row["period_days"]), interval)
+        interval, period = int(row["interval_days"]), int(row["period_days"])
+        # Runs group by anchor phase within the interval; channel runs only when whole
+        # intervals fill the look-back (otherwise each anchor's oldest bucket is short).
+        if row["by_channel"] and period % interval:
+            anchor_key = row["as_of"]
+        else:
+            anchor_key = row["as_of"].toordinal() % interval
+        key = (bool(row["by_channel"]), anchor_key, period, interval)
         groups.setdefault(key, []).append(row)
     status_extract = ticket_extract(tickets, DEFAULT_FIELDS)
     channel_extract = ticket_extract(tickets, CHANNEL_FIELDS)
@@ -128,14 +132,17 @@ def settings_backfill(spark: SparkSession, tickets: DataFrame, settings_table: D
         for r in rows:
             ScoreSettings(r["as_of"], period, interval, bool(r["use_median"]), r["alpha"]).check(by_channel)
         n = period // interval
+        anchors = sorted({r["as_of"] for r in rows})
         if by_channel:
             keys = ["assignee_id", "status", "channel"]
-            settings = ScoreSettings(rows[0]["as_of"], period, interval)
-            series = S.sparse_series(channel_extract, settings).withColumn("as_of", F.lit(settings.as_of))
+            if period % interval:
+                settings = ScoreSettings(anchors[0], period, interval)
+                series = S.sparse_series(channel_extract, settings).withColumn("as_of", F.lit(settings.as_of))
+            else:
+                series = sparse_anchor_series(channel_extract, anchors, period, interval, keys)
             scored = sparse_scored(series, n, methods)
         else:
             keys = ["assignee_id", "status"]
-            anchors = sorted({r["as_of"] for r in rows})
             scored = dense_scored(anchor_series(status_extract, anchors, period, interval), n, methods)
         per_run = []
         for r in rows:
@@ -255,6 +262,46 @@ def anchor_series(
     )
 
 
+def sparse_anchor_series(
+    extract: DataFrame,
+    anchors: Sequence[dt.date],
+    period_days: int,
+    interval_days: int,
+    keys: Sequence[str] = ("assignee_id", "status", "channel"),
+) -> DataFrame:
+    """Sparse series of several anchors, with an ``as_of`` column, from one count pass.
+
+    Needs ``period_days`` to be a multiple of ``interval_days`` and the anchors
+    a whole number of intervals apart: every anchor's age buckets are then
+    whole buckets counted back from the latest anchor, shifted by the anchors'
+    distance.  Each anchor takes its ``D / I`` buckets of that shared grid.
+    """
+    last = max(anchors)
+    n_buckets = period_days // interval_days
+    shift = {a: (last - a).days // interval_days for a in anchors}
+    span = n_buckets + max(shift.values())
+    first_day = last - dt.timedelta(days=span * interval_days - 1)
+    day = F.col("updated")
+    tagged = (
+        extract.where(S.not_null(keys))
+        .where(day.between(F.lit(first_day), F.lit(last)))
+        .withColumn("bucket", F.floor(F.datediff(F.lit(last), day) / F.lit(interval_days)).cast("int"))
+    )
+    counts = S.interval_count_arrays(tagged, keys, "bucket", span)
+    slots = F.array(
+        *[F.struct(F.lit(a).alias("as_of"), F.lit(shift[a] + 1).alias("start")) for a in anchors]
+    )
+    exploded = counts.select(*keys, "counts", F.explode(slots).alias("_a"))
+    window = F.slice(F.col("counts"), F.col("_a.start"), F.lit(n_buckets))
+    series = exploded.select(
+        *keys,
+        F.col("_a.as_of").alias("as_of"),
+        F.element_at(window, 1).alias("count_last_period"),
+        F.filter(F.slice(window, 2, n_buckets - 1), lambda x: x > 0).alias("history"),
+    )
+    return series.where(F.col("count_last_period") > 0)
+
+
 def weekly_score_history(
     finished: DataFrame,
     last_anchor: dt.date,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings, settings_problem
 from deskload.operators import scoring
+from deskload.operators import series as S
 from deskload.plans import jobs
 from deskload.sources.tickets import ticket_extract
 
@@ -153,3 +154,14 @@ def test_weekly_changes_follow_the_history(spark, sf001):
         before = history.get((r["as_of"] - dt.timedelta(days=7), r["assignee_id"]))
         assert r["previous_score"] == before
         assert r["change"] == (None if before is None else r["score_value"] - before)
+
+
+def test_sparse_series_of_aligned_anchors_equal_separate_series(spark, sf001):
+    from deskload.plans.runs import sparse_anchor_series
+
+    extract = ticket_extract(jobs.tickets(spark, sf001), ["assignee_id", "status", "channel"])
+    anchors = [dt.date(2018, 3, 11), dt.date(2018, 3, 25), dt.date(2018, 4, 1)]
+    shared = sparse_anchor_series(extract, anchors, 63, 7)
+    for a in anchors:
+        separate = S.sparse_series(extract, ScoreSettings(a, 63, 7))
+        assert rows_of(shared.where(F.col("as_of") == F.lit(a)).drop("as_of")) == rows_of(separate)
