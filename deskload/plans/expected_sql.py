@@ -511,6 +511,31 @@ FROM latest
 WHERE status IN ('new', 'open', 'pending', 'hold') AND assignee_id IS NOT NULL
 GROUP BY assignee_id"""
 
+# ------------------------------------------------------------- publishing
+
+PUBLISHED_STATUS_SCORES = f"""SELECT assignee_id, status, count_last_period, count_mean_calc_period,
+       count_sem_calc_period, CAST(score_value AS BIGINT) AS score_value, 'deskload' AS developer
+FROM ({SCORE_BY_STATUS}) d"""
+
+PUBLISHED_CHANNEL_SCORES = f"""SELECT assignee_id, status, channel, count_last_period, count_mean_calc_period,
+       count_sem_calc_period, CAST(score_value AS BIGINT) AS score_value, 'deskload' AS developer
+FROM ({SCORE_BY_CHANNEL}) d"""
+
+AGENT_DRILLDOWN = f"""WITH {_DENSE_STATS},
+busiest AS (
+  SELECT assignee_id FROM fin WHERE assignee_id IS NOT NULL
+  GROUP BY assignee_id ORDER BY count(*) DESC, assignee_id ASC LIMIT 1
+)
+SELECT cnt.assignee_id, cnt.status, cnt.i AS interval_index, iv.lo_day AS interval_start,
+       iv.hi_day AS interval_end, CAST(cnt.n AS BIGINT) AS ticket_count
+FROM cnt JOIN iv USING (i) JOIN busiest USING (assignee_id)
+WHERE cnt.status = 'closed'"""
+
+WEEKLY_SCORE_CHANGES = f"""SELECT as_of, assignee_id, score_value,
+       lag(score_value) OVER (PARTITION BY assignee_id ORDER BY as_of) AS previous_score,
+       score_value - lag(score_value) OVER (PARTITION BY assignee_id ORDER BY as_of) AS change
+FROM ({WEEKLY_SCORE_HISTORY}) w"""
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -560,4 +585,9 @@ BY_QUERY = {
     "stream_snapshot_validate": SNAPSHOT_VALIDATE,
     "status_score_summary": STATUS_SCORE_SUMMARY,
     "open_backlog_by_agent": OPEN_BACKLOG_BY_AGENT,
+    "append_results": PUBLISHED_STATUS_SCORES,
+    "publish_status_scores": PUBLISHED_STATUS_SCORES,
+    "publish_channel_scores": PUBLISHED_CHANNEL_SCORES,
+    "agent_drilldown": AGENT_DRILLDOWN,
+    "weekly_score_changes": WEEKLY_SCORE_CHANGES,
 }
