@@ -186,3 +186,18 @@ def test_tickets_read_from_a_catalog_view_or_csv_match_parquet(spark, sf001, scr
         "id long, created_at timestamp_ntz, updated_at timestamp_ntz, status string, assignee_id long"
     ).csv(csv_path)
     assert rows_of(ticket_extract(narrow)) == rows_of(ticket_extract(parquet))
+
+
+def test_channel_debug_run_scores_the_snapshot_and_reuses_it(spark, sf001, scratch):
+    from deskload.operators.scoring import score_sparse
+
+    tickets = jobs.tickets(spark, sf001)
+    expected = score_sparse(ticket_extract(tickets, ["assignee_id", "status", "channel"]), jobs.DEFAULTS)
+    first = runs.snapshot_scoring_run(spark, tickets, scratch, jobs.DEFAULTS, by_channel=True)
+    assert rows_of(first) == rows_of(expected)
+    emptied = tickets.where(F.lit(False))
+    again = runs.snapshot_scoring_run(spark, emptied, scratch, jobs.DEFAULTS, by_channel=True)
+    assert rows_of(again) == rows_of(expected)
+    import os
+
+    assert sorted(os.listdir(scratch)) == ["fields=assignee_id+status+channel"]
