@@ -201,3 +201,15 @@ def test_channel_debug_run_scores_the_snapshot_and_reuses_it(spark, sf001, scrat
     import os
 
     assert sorted(os.listdir(scratch)) == ["fields=assignee_id+status+channel"]
+
+
+def test_channel_publish_writes_detail_and_agent_totals(spark, sf001, scratch):
+    from deskload.operators.scoring import score_sparse
+
+    tickets = jobs.tickets(spark, sf001)
+    detail_t, total_t = f"{scratch}/detail", f"{scratch}/total"
+    out = runs.publish_scores(spark, tickets, jobs.DEFAULTS, detail_t, total_t, "dev", by_channel=True)
+    expected = score_sparse(ticket_extract(tickets, ["assignee_id", "status", "channel"]), jobs.DEFAULTS)
+    assert rows_of(out.drop("developer")) == rows_of(expected)
+    assert rows_of(spark.read.parquet(detail_t)) == rows_of(out)
+    assert rows_of(spark.read.parquet(total_t).drop("developer")) == rows_of(score_totals(expected))
