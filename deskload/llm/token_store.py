@@ -73,18 +73,15 @@ def _serialized(ids: bytes, end_id: int, width: str) -> bytes:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes:
-    """A dictionary from the id arrays of ``SAMPLE_DOCS`` documents, chosen by hash.
+    """A dictionary from the id arrays of at most ``SAMPLE_DOCS`` documents, chosen by hash.
 
     Only the dictionary comes from a sample. Corpora too small to train on give
     their sampled arrays themselves as the dictionary.
     """
     width = _width(tokenizer_json, end_id)
-    rows = (
-        docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE_DOCS)
-        .collect()
-    )
+    every = max(1, docs.count() // SAMPLE_DOCS)
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    rows = chosen.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).collect()
     encode = _encoder(tokenizer_json)
     samples = [_serialized(i, end_id, width) for g in groups(r.text for r in rows) for i in encode(g)]
     try:
