@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from deskload.llm.passages import found_passages, hashes_of, one_per_pair
+from deskload.llm.passages import found_passages, one_per_pair, selected_positions
 from deskload.llm.words import minimisers, sequence_hashes
 from deskload.llm.working import stored
 
@@ -41,18 +41,13 @@ SHORTEST = WINDOW - 1 + max(DEPTH, SEED_WORDS)
 def suffixes(docs: DataFrame) -> DataFrame:
     """(suffix, doc_id, pos): the first words of each kept suffix, as sortable hashes."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                hashes = hashes_of(text)
-                at = minimisers(sequence_hashes(hashes, SEED_WORDS), WINDOW)
-                at = at[at + DEPTH <= len(hashes)]
-                if len(at):
-                    first = (hashes >> np.uint64(32)).astype(">u4")[at[:, None] + np.arange(DEPTH)]
-                    yield pd.DataFrame({"suffix": [r.tobytes() for r in first], "doc_id": doc_id, "pos": at})
-
-    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    return known.mapInPandas(run, "suffix binary, doc_id long, pos int")
+    def select(hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        at = minimisers(sequence_hashes(hashes, SEED_WORDS), WINDOW)
+        at = at[at + DEPTH <= len(hashes)]
+        first = (hashes >> np.uint64(32)).astype(">u4")[at[:, None] + np.arange(DEPTH)].tobytes()
+        return at, [first[i : i + 4 * DEPTH] for i in range(0, len(first), 4 * DEPTH)]
+
+    return selected_positions(docs, "suffix", "binary", select)
 
 
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
