@@ -1,10 +1,10 @@
 """Approximate distinct counts for very large ticket tables.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group instead of
-shuffling every (group, id) pair, so the count needs one aggregation with a
-fixed-size partial result per group and task.  Sketches ignore repeated ids,
-so redelivered rows and older versions never raise an estimate.  With a 1%
-relative standard deviation, an error above 5% is a five-sigma event.
+A HyperLogLog sketch per group replaces the shuffle of every (group, id) pair, so
+the count needs one aggregation. Sketches of small groups stay small, and they
+ignore repeated ids, so redelivered rows and older versions never raise an
+estimate.  With 2^14 registers the relative standard deviation is below 1%, and an
+error above 5% is a five-sigma event.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings
 from deskload.operators.series import not_null, sparse_bucket_rows
 
-RELATIVE_SD = 0.01
+LOG_REGISTERS = 14
+
+
+def _estimate(id_col: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(id_col, LOG_REGISTERS))
 
 
 def approx_sparse_counts(
@@ -30,7 +34,7 @@ def approx_sparse_counts(
     """Estimated distinct ids per ``(keys, bucket)``, same rows as the exact counts."""
     tagged = sparse_bucket_rows(extract.where(not_null(keys)), settings)
     return tagged.groupBy(*keys, "bucket").agg(
-        F.approx_count_distinct(id_col, RELATIVE_SD).cast("long").alias("ticket_count")
+        _estimate(id_col).alias("ticket_count")
     )
 
 
@@ -47,5 +51,5 @@ def approx_entity_volume(
         F.col("updated").between(F.lit(first_day), F.lit(as_of))
     )
     return window.groupBy(entity).agg(
-        F.approx_count_distinct(id_col, RELATIVE_SD).cast("long").alias("ticket_estimate")
+        _estimate(id_col).alias("ticket_estimate")
     )

@@ -46,7 +46,6 @@ def key_grid(
     entity: str = "assignee_id",
     dims: Sequence[str] = ("status",),
     status_col: str = "status",
-    max_listed: int = 10_000,
 ) -> DataFrame:
     """Every non-null entity paired with every non-null value of each dimension.
 
@@ -58,10 +57,8 @@ def key_grid(
     The status dimension can only hold the finished statuses, so each entity
     is expanded into that fixed list and kept where the status occurs at all
     (a semi-join against at most that many rows, broadcast).  Any other
-    dimension has no such bound, so its distinct values are read first, at
-    most ``max_listed + 1`` of them: when they fit, every row is expanded into
-    that literal list; beyond it the product is left to Spark, which
-    distributes it (the grid itself is that product).
+    dimension has no such list: the grid is the product with its distinct
+    values, which Spark distributes.  Building the plan reads no data.
     """
     observed = finished.select(entity, *dims).distinct()
     grid = observed.where(F.col(entity).isNotNull()).select(entity).distinct()
@@ -73,16 +70,7 @@ def key_grid(
                 F.broadcast(values.where(F.col(d).isin(*FINISHED_STATUSES))), d, "left_semi"
             )
         else:
-            listed_values = [r[0] for r in values.limit(max_listed + 1).collect()]
-            if len(listed_values) <= max_listed:
-                literal = F.array(*[F.lit(v) for v in listed_values]) if listed_values else None
-                grid = (
-                    grid.select("*", F.explode(literal).alias(d))
-                    if literal is not None
-                    else grid.select("*", F.lit(None).cast(finished.schema[d].dataType).alias(d)).where(F.lit(False))
-                )
-            else:
-                grid = grid.crossJoin(values)
+            grid = grid.crossJoin(values)
     return grid.select(entity, *dims)
 
 

@@ -32,7 +32,7 @@ from deskload.operators.scoring import (
 from deskload.operators.settings import validate_settings
 from deskload.operators.stats import dense_band, sparse_band, with_dense_stats, with_sparse_stats
 from deskload.plans import reports, runs
-from deskload.session import run_dir, work_dir
+from deskload.session import lasting_dir, run_dir
 from deskload.sources import sinks, snapshots
 from deskload.sources.tickets import (
     CHANNEL_FIELDS,
@@ -391,9 +391,9 @@ def score_settings_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stable_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """A folder that stays the same for one input folder within the work folder."""
+    """A folder that stays the same for one input folder, in later sessions too."""
     key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/deskload/{name}-{key}"
+    return f"{lasting_dir(spark)}/deskload/{name}-{key}"
 
 
 def publish_settings_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,38 +412,44 @@ def publish_settings_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- publishing
 
 
-def append_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the default status scores to a new result table; return what was added."""
-    target = f"{run_dir(spark, 'append-results')}/score_result_status"
-    sinks.append_results(score_by_status(spark, tables_dir), target, DEVELOPER)
-    return spark.read.parquet(target)
+def append_results(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Append the default status scores to their result table; return what was added."""
+    root = results_dir or _stable_dir(spark, "results", tables_dir)
+    scores = score_by_status(spark, tables_dir)
+    sinks.append_results(scores, f"{root}/score_result_status", DEVELOPER)
+    return sinks.publishable(scores, DEVELOPER)
 
 
-def publish_status_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default run: score by status, append detail and totals."""
-    root = run_dir(spark, "publish-status")
+def _publish(
+    spark: SparkSession, tables_dir: str, results_dir: str | None, detail: str, by_channel: bool
+) -> DataFrame:
+    """Both scorers' runs add their totals to one table; each has its own detail table."""
+    root = results_dir or _stable_dir(spark, "results", tables_dir)
     return runs.publish_scores(
         spark,
         tickets(spark, tables_dir),
         DEFAULTS,
-        f"{root}/score_result_status",
+        f"{root}/{detail}",
         f"{root}/score_result_total",
         DEVELOPER,
+        by_channel=by_channel,
     )
 
 
-def publish_channel_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_status_scores(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Default run: score by status, append detail and totals."""
+    return _publish(spark, tables_dir, results_dir, "score_result_status", False)
+
+
+def publish_channel_scores(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Channel run: score by status and channel, append detail and totals."""
-    root = run_dir(spark, "publish-channel")
-    return runs.publish_scores(
-        spark,
-        tickets(spark, tables_dir),
-        DEFAULTS,
-        f"{root}/score_result_status_channel",
-        f"{root}/score_result_total",
-        DEVELOPER,
-        by_channel=True,
-    )
+    return _publish(spark, tables_dir, results_dir, "score_result_status_channel", True)
 
 
 # -------------------------------------------------------------- snapshots
@@ -479,5 +485,5 @@ def snapshot_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quarantined", F.col("reason").isNotNull()
     )
     parsed.write.partitionBy("quarantined").parquet(root)
-    written = spark.read.parquet(root)
+    written = spark.read.schema(parsed.schema).parquet(root)
     return snapshots.good_rows(written.where(~F.col("quarantined").cast("boolean")))

@@ -204,8 +204,9 @@ def publish_settings_runs(
     totals = detail.groupBy("run_id", "assignee_id").agg(F.avg("score_value").alias("score_value"))
     sinks.replace_partitions(sinks.publishable(totals, developer), total_target, "run_id")
     columns = ["assignee_id", "status", "channel", *DETAIL_COLUMNS, "developer"]
-    # The partition column's type is inferred on read; restore bigint.
-    return spark.read.parquet(detail_target).select(F.col("run_id").cast("long"), *columns)
+    # The schema is stated, since a target without any rows has no file to take it from.
+    schema = sinks.publishable(detail, developer).schema
+    return spark.read.schema(schema).parquet(detail_target).select("run_id", *columns)
 
 
 # ------------------------------------------------------------ score history

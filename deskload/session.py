@@ -37,6 +37,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/deskload/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder that later sessions with the same settings find again.
+
+    ``getCheckpointDir()`` names a new folder per session inside the configured
+    one, so results and snapshots that are to be reused belong next to it.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

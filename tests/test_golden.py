@@ -226,17 +226,15 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     assert rows_of(spark.read.parquet(out)) == rows_of(jobs.score_by_channel_total(spark, sf001))
 
 
-def test_channel_grid_is_the_same_above_the_listing_bound(spark, sf001):
+def test_channel_grid_pairs_everything_and_is_planned_without_a_job(spark, sf001):
     from deskload.operators.series import key_grid
     from deskload.plans import jobs
     from deskload.sources.tickets import ticket_extract
 
-    from helpers import rows_of
-
     extract = ticket_extract(jobs.tickets(spark, sf001), ["assignee_id", "status", "channel"])
-    listed = key_grid(extract, dims=("status", "channel"))
-    product = key_grid(extract, dims=("status", "channel"), max_listed=1)
-    assert rows_of(listed) == rows_of(product)
+    spark.sparkContext.setJobGroup("grid-planning", "")
+    grid = key_grid(extract, dims=("status", "channel"))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("grid-planning")
     agents = extract.where("assignee_id IS NOT NULL").select("assignee_id").distinct().count()
     channels = extract.where("channel IS NOT NULL").select("channel").distinct().count()
-    assert listed.count() == agents * 2 * channels
+    assert grid.count() == grid.distinct().count() == agents * 2 * channels

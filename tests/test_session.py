@@ -54,3 +54,32 @@ def test_local_mode_gets_a_fresh_folder():
     assert work_dir(session).endswith("/ctx")
     a, b = run_dir(session, "job"), run_dir(session, "job")
     assert a != b and a.startswith(work_dir(session))
+
+
+def test_publish_runs_share_the_total_table_and_keep_its_rows(spark, sf001, scratch):
+    from deskload.plans import jobs
+
+    added = [
+        jobs.publish_status_scores(spark, sf001, scratch).select("assignee_id").distinct().count(),
+        jobs.publish_channel_scores(spark, sf001, scratch).select("assignee_id").distinct().count(),
+    ]
+    assert spark.read.parquet(f"{scratch}/score_result_total").count() == sum(added)
+
+
+def test_lasting_folder_is_the_configured_one():
+    from types import SimpleNamespace
+
+    from deskload.session import lasting_dir
+
+    conf = SimpleNamespace(get=lambda key, default: {"spark.checkpoint.dir": "hdfs:///shared"}[key])
+    assert lasting_dir(SimpleNamespace(conf=conf)) == "hdfs:///shared"
+
+
+def test_jobs_that_write_accept_an_empty_table(spark, sf001, scratch):
+    from deskload.plans import jobs
+
+    for name in ("tickets", "ticket_snapshot", "score_settings"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name != "score_settings" else table).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.snapshot_validate(spark, scratch).count() == 0
+    assert jobs.publish_settings_runs(spark, scratch).count() == 0
