@@ -396,16 +396,16 @@ def _stable_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return f"{lasting_dir(spark)}/deskload/{name}-{key}"
 
 
-def publish_settings_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_settings_runs(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None, developer: str = DEVELOPER
+) -> DataFrame:
     """Publish every valid settings run, one copy per run however often rerun."""
-    root = _stable_dir(spark, "settings-runs", tables_dir)
     return runs.publish_settings_runs(
         spark,
         tickets(spark, tables_dir),
         score_settings_table(spark, tables_dir),
-        f"{root}/score_result_runs",
-        f"{root}/score_result_runs_total",
-        DEVELOPER,
+        results_dir or _stable_dir(spark, "published-runs", tables_dir),
+        developer,
     )
 
 

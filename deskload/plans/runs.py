@@ -30,12 +30,11 @@ from deskload.sources import sinks
 from deskload.sources.snapshots import snapshot_or_extract
 from deskload.sources.tickets import CHANNEL_FIELDS, DEFAULT_FIELDS, ticket_extract
 
-DETAIL_COLUMNS = (
-    "count_last_period",
-    "count_mean_calc_period",
-    "count_sem_calc_period",
-    "score_value",
-)
+PUBLISHED_COLUMNS = {
+    "detail": "run_id long, assignee_id long, status string, channel string, count_last_period long, "
+    "count_mean_calc_period double, count_sem_calc_period double, score_value long, developer string",
+    "total": "run_id long, assignee_id long, score_value double, developer string",
+}
 
 
 def _score(tickets_extract: DataFrame, settings: ScoreSettings, by_channel: bool) -> DataFrame:
@@ -188,25 +187,36 @@ def publish_settings_runs(
     spark: SparkSession,
     tickets: DataFrame,
     settings_table: DataFrame,
-    detail_target: str,
-    total_target: str,
+    results_dir: str,
     developer: str,
 ) -> DataFrame:
     """Publish every valid run so that reruns leave exactly one copy per run.
 
-    Each run's rows replace that run's partition in both tables; other runs
-    stay.  A stop before the write commits leaves the old partitions intact,
-    and the rerun replaces them.  Returns the detail table after the job.
+    Each call adds its rows to the tables ``detail`` and ``total`` in
+    ``results_dir`` under a new publish stamp, and last records that stamp for
+    every valid run, those without rows included.  Readers take each run's latest
+    recorded stamp (:func:`published_runs`), so both tables change together, a
+    stop before the record leaves the earlier results in force, and nothing is
+    deleted.  Returns the detail table after the job.
     """
     work_dir(spark)
     detail = settings_backfill(spark, tickets, settings_table).checkpoint()
-    sinks.replace_partitions(sinks.publishable(detail, developer), detail_target, "run_id")
     totals = detail.groupBy("run_id", "assignee_id").agg(F.avg("score_value").alias("score_value"))
-    sinks.replace_partitions(sinks.publishable(totals, developer), total_target, "run_id")
-    columns = ["assignee_id", "status", "channel", *DETAIL_COLUMNS, "developer"]
-    # The schema is stated, since a target without any rows has no file to take it from.
-    schema = sinks.publishable(detail, developer).schema
-    return spark.read.schema(schema).parquet(detail_target).select("run_id", *columns)
+    publish = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}"
+    for name, rows in (("detail", detail), ("total", totals)):
+        sinks.publishable(rows, developer).write.parquet(f"{results_dir}/{name}/publish={publish}")
+    valid = validate_settings(settings_table).where("valid").select(F.col("run_id").cast("long"))
+    record = valid.distinct().withColumn("publish", F.lit(publish))
+    record.coalesce(1).write.mode("append").parquet(f"{results_dir}/published")
+    return published_runs(spark, results_dir)
+
+
+def published_runs(spark: SparkSession, results_dir: str, name: str = "detail") -> DataFrame:
+    """The latest published rows of every run, from the table ``detail`` or ``total``."""
+    record = spark.read.schema("run_id long, publish string").parquet(f"{results_dir}/published")
+    latest = record.groupBy("run_id").agg(F.max("publish").alias("publish"))
+    rows = spark.read.schema(f"{PUBLISHED_COLUMNS[name]}, publish string").parquet(f"{results_dir}/{name}")
+    return rows.join(latest, ["run_id", "publish"], "left_semi").drop("publish")
 
 
 # ------------------------------------------------------------ score history

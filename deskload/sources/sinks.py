@@ -56,20 +56,3 @@ def append_results(
         writer.saveAsTable(target)
     else:
         writer.save(target)
-
-
-def replace_partitions(
-    df: DataFrame, target: str, partition_col: str, *, format: str = "parquet"
-) -> None:
-    """Write ``df`` so that each of its ``partition_col`` values replaces its old rows.
-
-    Other partitions are left as they are, so rerunning a job for some keys
-    leaves exactly one copy of each key's rows.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format(format)
-        .save(target)
-    )

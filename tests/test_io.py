@@ -86,16 +86,15 @@ def test_publish_scores_writes_detail_and_totals_once(spark, sf001, scratch):
 def test_settings_runs_leave_one_copy_per_run_after_a_stop(spark, sf001, scratch):
     tickets = jobs.tickets(spark, sf001)
     settings = jobs.score_settings_table(spark, sf001)
-    detail_t, total_t = f"{scratch}/detail", f"{scratch}/total"
     # A first attempt that stopped after publishing two runs.
     partial = settings.where(F.col("run_id").isin(1176, 4640))
-    runs.publish_settings_runs(spark, tickets, partial, detail_t, total_t, "dev")
-    final = rows_of(runs.publish_settings_runs(spark, tickets, settings, detail_t, total_t, "dev"))
-    again = rows_of(runs.publish_settings_runs(spark, tickets, settings, detail_t, total_t, "dev"))
+    runs.publish_settings_runs(spark, tickets, partial, scratch, "dev")
+    final = rows_of(runs.publish_settings_runs(spark, tickets, settings, scratch, "dev"))
+    again = rows_of(runs.publish_settings_runs(spark, tickets, settings, scratch, "dev"))
     backfill = runs.settings_backfill(spark, tickets, settings)
     assert final == rows_of(backfill.withColumn("developer", F.lit("dev")))
     assert again == final
-    totals = spark.read.parquet(total_t)
+    totals = runs.published_runs(spark, scratch, "total")
     assert totals.count() == backfill.select("run_id", "assignee_id").distinct().count()
 
 
@@ -161,14 +160,28 @@ def test_every_backfill_run_equals_its_separate_run(spark, sf001):
 def test_publishing_some_runs_keeps_the_other_runs(spark, sf001, scratch):
     tickets = jobs.tickets(spark, sf001)
     settings = jobs.score_settings_table(spark, sf001)
-    detail_t, total_t = f"{scratch}/detail", f"{scratch}/total"
-    runs.publish_settings_runs(spark, tickets, settings.where("run_id IN (1176, 4640)"), detail_t, total_t, "dev")
-    out = runs.publish_settings_runs(spark, tickets, settings.where("run_id = 3041"), detail_t, total_t, "dev")
+    runs.publish_settings_runs(spark, tickets, settings.where("run_id IN (1176, 4640)"), scratch, "dev")
+    out = runs.publish_settings_runs(spark, tickets, settings.where("run_id = 3041"), scratch, "dev")
     assert {r[0] for r in out.select("run_id").distinct().collect()} == {1176, 3041, 4640}
-    totals = spark.read.parquet(total_t)
+    totals = runs.published_runs(spark, scratch, "total")
     assert {r[0] for r in totals.select("run_id").distinct().collect()} == {1176, 3041, 4640}
 
 
+def test_a_run_that_now_has_no_rows_loses_its_old_ones(spark, sf001, scratch):
+    tickets = jobs.tickets(spark, sf001)
+    settings = jobs.score_settings_table(spark, sf001)
+    both = runs.publish_settings_runs(
+        spark, tickets, settings.where("run_id IN (1176, 4640)"), scratch, "dev"
+    )
+    assert {r[0] for r in both.select("run_id").distinct().collect()} == {1176, 4640}
+    again = runs.publish_settings_runs(
+        spark, tickets.where(F.lit(False)), settings.where("run_id = 4640"), scratch, "dev"
+    )
+    assert {r[0] for r in again.select("run_id").distinct().collect()} == {1176}
+    totals = runs.published_runs(spark, scratch, "total")
+    assert {r[0] for r in totals.select("run_id").distinct().collect()} == {1176}
+
+
 def test_tickets_read_from_a_catalog_view_or_csv_match_parquet(spark, sf001, scratch):
     from deskload.sources.tickets import read_tickets
 
