@@ -135,38 +135,40 @@ def bands_dense(spark: SparkSession, tables_dir: str, robust: bool = False, alph
     return df.select("assignee_id", "status", F.expr(lo).alias("lo"), F.expr(hi).alias("hi"))
 
 
-def _score_by_status(spark, tables_dir, robust=False, alpha=None):
-    return score_dense(_status_extract(spark, tables_dir), DEFAULTS.with_method(robust, alpha))
-
-
-def score_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_by_status(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Dense scorer, mean centre and standard-error band."""
-    return _score_by_status(spark, tables_dir)
+    return score_dense(_status_extract(spark, tables_dir), settings)
 
 
 def score_by_status_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense scorer, median centre and standard-error band."""
-    return _score_by_status(spark, tables_dir, robust=True)
+    return score_by_status(spark, tables_dir, DEFAULTS.with_method(True, None))
 
 
 def score_by_status_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense scorer, mean centre and Student-t band at 0.05."""
-    return _score_by_status(spark, tables_dir, alpha=STUDENT_ALPHA)
+    return score_by_status(spark, tables_dir, DEFAULTS.with_method(False, STUDENT_ALPHA))
 
 
 def score_by_status_robust_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense scorer, median centre and Student-t band at 0.05."""
-    return _score_by_status(spark, tables_dir, robust=True, alpha=STUDENT_ALPHA)
+    return score_by_status(spark, tables_dir, DEFAULTS.with_method(True, STUDENT_ALPHA))
 
 
-def score_by_status_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_by_status_total(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Per-agent average of the dense scores over all statuses."""
-    return score_totals(score_by_status(spark, tables_dir))
+    return score_totals(score_by_status(spark, tables_dir, settings))
 
 
-def compare_methods_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_methods_by_status(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Per-agent dense totals of three methods side by side, from one count pass."""
-    return compare_methods_dense(_status_extract(spark, tables_dir), DEFAULTS)
+    return compare_methods_dense(_status_extract(spark, tables_dir), settings)
 
 
 def score_projects_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,38 +210,40 @@ def bands_sparse(spark: SparkSession, tables_dir: str, robust: bool = False, alp
     return df.select(*_CHANNEL_KEYS, F.expr(lo).alias("lo"), F.expr(hi).alias("hi"))
 
 
-def _score_by_channel(spark, tables_dir, robust=False, alpha=None):
-    return score_sparse(_channel_extract(spark, tables_dir), DEFAULTS.with_method(robust, alpha))
-
-
-def score_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_by_channel(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Sparse scorer, mean centre and standard-error band."""
-    return _score_by_channel(spark, tables_dir)
+    return score_sparse(_channel_extract(spark, tables_dir), settings)
 
 
 def score_by_channel_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse scorer, median centre and standard-error band."""
-    return _score_by_channel(spark, tables_dir, robust=True)
+    return score_by_channel(spark, tables_dir, DEFAULTS.with_method(True, None))
 
 
 def score_by_channel_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse scorer, mean centre and Student-t band at 0.05."""
-    return _score_by_channel(spark, tables_dir, alpha=STUDENT_ALPHA)
+    return score_by_channel(spark, tables_dir, DEFAULTS.with_method(False, STUDENT_ALPHA))
 
 
 def score_by_channel_robust_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse scorer, median centre and Student-t band at 0.05."""
-    return _score_by_channel(spark, tables_dir, robust=True, alpha=STUDENT_ALPHA)
+    return score_by_channel(spark, tables_dir, DEFAULTS.with_method(True, STUDENT_ALPHA))
 
 
-def score_by_channel_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_by_channel_total(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Per-agent average of the sparse scores over the agent's active groups."""
-    return score_totals(score_by_channel(spark, tables_dir))
+    return score_totals(score_by_channel(spark, tables_dir, settings))
 
 
-def compare_methods_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_methods_by_channel(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Per-agent sparse totals of three methods side by side, from one count pass."""
-    return compare_methods_sparse(_channel_extract(spark, tables_dir), DEFAULTS)
+    return compare_methods_sparse(_channel_extract(spark, tables_dir), settings)
 
 
 def compare_scorers_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,43 +417,54 @@ def publish_settings_runs(
 
 
 def append_results(
-    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    results_dir: str | None = None,
+    settings: ScoreSettings = DEFAULTS,
+    developer: str = DEVELOPER,
 ) -> DataFrame:
-    """Append the default status scores to their result table; return what was added."""
+    """Append the status scores to their result table; return what was added."""
     root = results_dir or _stable_dir(spark, "results", tables_dir)
-    scores = score_by_status(spark, tables_dir)
-    sinks.append_results(scores, f"{root}/score_result_status", DEVELOPER)
-    return sinks.publishable(scores, DEVELOPER)
+    scores = score_by_status(spark, tables_dir, settings)
+    sinks.append_results(scores, f"{root}/score_result_status", developer)
+    return sinks.publishable(scores, developer)
 
 
-def _publish(
-    spark: SparkSession, tables_dir: str, results_dir: str | None, detail: str, by_channel: bool
-) -> DataFrame:
+def _publish(spark, tables_dir, results_dir, settings, developer, detail, by_channel):
     """Both scorers' runs add their totals to one table; each has its own detail table."""
     root = results_dir or _stable_dir(spark, "results", tables_dir)
     return runs.publish_scores(
         spark,
         tickets(spark, tables_dir),
-        DEFAULTS,
+        settings,
         f"{root}/{detail}",
         f"{root}/score_result_total",
-        DEVELOPER,
+        developer,
         by_channel=by_channel,
     )
 
 
 def publish_status_scores(
-    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    results_dir: str | None = None,
+    settings: ScoreSettings = DEFAULTS,
+    developer: str = DEVELOPER,
 ) -> DataFrame:
     """Default run: score by status, append detail and totals."""
-    return _publish(spark, tables_dir, results_dir, "score_result_status", False)
+    return _publish(spark, tables_dir, results_dir, settings, developer, "score_result_status", False)
 
 
 def publish_channel_scores(
-    spark: SparkSession, tables_dir: str, results_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    results_dir: str | None = None,
+    settings: ScoreSettings = DEFAULTS,
+    developer: str = DEVELOPER,
 ) -> DataFrame:
     """Channel run: score by status and channel, append detail and totals."""
-    return _publish(spark, tables_dir, results_dir, "score_result_status_channel", True)
+    detail = "score_result_status_channel"
+    return _publish(spark, tables_dir, results_dir, settings, developer, detail, True)
 
 
 # -------------------------------------------------------------- snapshots
@@ -477,13 +492,15 @@ def snapshot_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.snapshot_scoring_run(spark, tickets(spark, tables_dir), root, DEFAULTS)
 
 
-def snapshot_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the exported snapshot text; bad rows go to a quarantine table."""
-    raw = spark.read.parquet(f"{tables_dir}/ticket_snapshot.parquet")
-    root = run_dir(spark, "snapshot-validate")
-    parsed = snapshots.parse_snapshot_rows(raw).withColumn(
-        "quarantined", F.col("reason").isNotNull()
-    )
-    parsed.write.partitionBy("quarantined").parquet(root)
-    written = spark.read.schema(parsed.schema).parquet(root)
-    return snapshots.good_rows(written.where(~F.col("quarantined").cast("boolean")))
+def snapshot_validate(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Typed rows of the exported snapshot text; bad rows go to a quarantine table.
+
+    ``quarantine_dir`` must not exist yet.  It gets the bad rows' ``source_file``
+    and ``_c0`` as they came, and the ``reason``.
+    """
+    parsed = snapshots.parse_snapshot_rows(spark.read.parquet(f"{tables_dir}/ticket_snapshot.parquet"))
+    target = quarantine_dir or run_dir(spark, "quarantine")
+    snapshots.quarantined_rows(parsed).write.parquet(target)
+    return snapshots.good_rows(parsed)

@@ -2,9 +2,10 @@
 
 Each job streams the files of one table that have landed in ``tables_dir``
 (``<name>*.parquet``), processes all of them and returns the resulting table.
-Every call keeps its state and checkpoint in a new folder under the session's
-checkpoint folder, so it starts from an empty state; the streaming functions
-themselves take explicit folders and resume from saved progress.
+State and progress are kept in ``state_dir``: a later call with the same folder
+resumes there and reads only what has landed since.  Without it, a call starts
+from an empty state in a new folder under the session's checkpoint folder.
+``files_per_batch`` bounds how many files one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -25,30 +26,47 @@ SETTINGS = ScoreSettings(as_of=AS_OF, period_days=63, interval_days=7)
 WEEK = 7
 
 
-def _changes(spark, tables_dir):
-    return read_stream(spark, landed_files(tables_dir, "ticket_changes"), CHANGE_SCHEMA)
+def _changes(spark, tables_dir, files_per_batch):
+    return read_stream(spark, landed_files(tables_dir, "ticket_changes"), CHANGE_SCHEMA, files_per_batch)
 
 
-def stream_ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ticket_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Ticket state built from the change stream."""
-    root = run_dir(spark, "stream-upsert")
-    upsert.start_ticket_state(_changes(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
+    root = state_dir or run_dir(spark, "stream-upsert")
+    changes = _changes(spark, tables_dir, files_per_batch)
+    upsert.start_ticket_state(changes, f"{root}/state", f"{root}/checkpoint")
     return upsert.read_ticket_state(spark, f"{root}/state")
 
 
-def stream_finished_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_finished_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Weekly distinct finished tickets per agent, status and channel, windows ending on the anchor."""
-    root = run_dir(spark, "stream-counts")
-    counts.start_counts(_changes(spark, tables_dir), f"{root}/tables", f"{root}/checkpoint", AS_OF, WEEK)
+    root = state_dir or run_dir(spark, "stream-counts")
+    changes = _changes(spark, tables_dir, files_per_batch)
+    counts.start_counts(changes, f"{root}/tables", f"{root}/checkpoint", AS_OF, WEEK)
     return counts.with_window_dates(counts.read_counts(spark, f"{root}/tables"), AS_OF, WEEK)
 
 
-def stream_score_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_by_channel(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Sparse channel scores over the streamed change events."""
-    root = run_dir(spark, "stream-score")
+    root = state_dir or run_dir(spark, "stream-score")
     s = SETTINGS
     counts.start_counts(
-        _changes(spark, tables_dir),
+        _changes(spark, tables_dir, files_per_batch),
         f"{root}/tables",
         f"{root}/checkpoint",
         s.as_of,
@@ -59,13 +77,18 @@ def stream_score_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sparse_detail(series, list(counts.KEYS), s)
 
 
-def stream_overload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_overload_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Groups whose streamed current count first rose above their band, one row each."""
-    root = run_dir(spark, "stream-alerts")
+    root = state_dir or run_dir(spark, "stream-alerts")
     s = SETTINGS
     tables, alert_root = f"{root}/tables", f"{root}/alerts"
     counts.start_counts(
-        _changes(spark, tables_dir),
+        _changes(spark, tables_dir, files_per_batch),
         tables,
         f"{root}/checkpoint",
         s.as_of,
@@ -78,9 +101,15 @@ def stream_overload_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.read_alerts(spark, alert_root)
 
 
-def stream_snapshot_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the streamed snapshot files; bad rows go to the quarantine partition."""
-    root = run_dir(spark, "stream-snapshots")
-    raw = read_stream(spark, landed_files(tables_dir, "ticket_snapshot"), SNAPSHOT_TEXT_SCHEMA)
-    snapshots.start_snapshot_validation(raw, f"{root}/table", f"{root}/checkpoint")
-    return snapshots.read_good_rows(spark, f"{root}/table")
+def stream_snapshot_validate(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Typed rows of the streamed snapshot files; bad rows go to the table ``quarantine``."""
+    root = state_dir or run_dir(spark, "stream-snapshots")
+    landed = landed_files(tables_dir, "ticket_snapshot")
+    raw = read_stream(spark, landed, SNAPSHOT_TEXT_SCHEMA, files_per_batch)
+    snapshots.start_snapshot_validation(raw, root, f"{root}/checkpoint")
+    return snapshots.read_good_rows(spark, root)

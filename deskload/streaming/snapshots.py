@@ -1,38 +1,38 @@
 """Validation of exported snapshot files as they land.
 
-Rows are parsed and checked one by one, so the stream needs no state.  Good and
-bad rows go through Spark's file sink into one table partitioned by
-``quarantined``; the sink's commit log makes each micro-batch land exactly once,
-also across a stop and restart, and readers see committed batches only.
+Rows are parsed and checked one by one, so the stream needs no state.  Each
+micro-batch adds its good rows to the table ``rows`` and its bad rows, as they
+came and with a reason, to the table ``quarantine``.  A batch replayed after a
+stop rewrites its own part of both tables, so each row lands exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskload.sources.snapshots import SNAPSHOT_ROW_SCHEMA, parse_snapshot_rows
-from deskload.streaming.feed import run_available
+from deskload.sources.snapshots import (
+    QUARANTINE_SCHEMA,
+    SNAPSHOT_ROW_SCHEMA,
+    good_rows,
+    parse_snapshot_rows,
+    quarantined_rows,
+)
+from deskload.streaming.feed import read_batches, run_available, write_batch
 
 
-def start_snapshot_validation(raw: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    parsed = parse_snapshot_rows(raw).withColumn("quarantined", F.col("reason").isNotNull())
-    writer = parsed.writeStream.format("parquet").partitionBy("quarantined").option("path", table)
-    return run_available(writer, checkpoint)
+def start_snapshot_validation(raw: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_snapshot_rows(batch)
+        write_batch(good_rows(parsed), f"{root}/rows", batch_id)
+        write_batch(quarantined_rows(parsed), f"{root}/quarantine", batch_id)
 
+    return run_available(raw.writeStream.foreachBatch(handle), checkpoint)
 
-def read_good_rows(spark: SparkSession, table: str) -> DataFrame:
-    return (
-        spark.read.parquet(table)
-        .where(~F.col("quarantined").cast("boolean"))
-        .select(*[f.name for f in SNAPSHOT_ROW_SCHEMA])
-    )
 
+def read_good_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, f"{root}/rows", SNAPSHOT_ROW_SCHEMA)
 
-def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return (
-        spark.read.parquet(table)
-        .where(F.col("quarantined").cast("boolean"))
-        .select("source_file", "_c0", "reason")
-    )
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)

@@ -226,6 +226,22 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     assert rows_of(spark.read.parquet(out)) == rows_of(jobs.score_by_channel_total(spark, sf001))
 
 
+def test_command_line_scores_another_day_and_refuses_unknown_options(spark, sf001, scratch):
+    from dataclasses import replace
+
+    from deskload.__main__ import main
+    from deskload.plans import jobs
+
+    from helpers import rows_of
+
+    out = f"{scratch}/scores"
+    main(["score_by_status", sf001, out, "--as-of", "2018-03-18", "--period-days", "28", "--robust"])
+    settings = replace(jobs.DEFAULTS, as_of=dt.date(2018, 3, 18), period_days=28, robust=True)
+    assert rows_of(spark.read.parquet(out)) == rows_of(jobs.score_by_status(spark, sf001, settings))
+    with pytest.raises(SystemExit):
+        main(["ticket_upsert", sf001, f"{scratch}/state", "--alpha", "0.1"])
+
+
 def test_channel_grid_pairs_everything_and_is_planned_without_a_job(spark, sf001):
     from deskload.operators.series import key_grid
     from deskload.plans import jobs

@@ -15,7 +15,7 @@ from deskload.operators import versions
 from deskload.operators.scoring import score_sparse, sparse_detail
 from deskload.operators.series import sparse_series_from_counts
 from deskload.sources import snapshots as batch_snapshots
-from deskload.streaming import alerts, counts, snapshots, upsert
+from deskload.streaming import alerts, counts, jobs, snapshots, upsert
 from deskload.streaming.feed import CHANGE_SCHEMA, SNAPSHOT_TEXT_SCHEMA, read_stream
 
 from helpers import rows_of
@@ -177,3 +177,22 @@ def test_compacted_counts_read_the_same(spark, sf001, scratch, staged_feed):
     assert rows_of(counts.read_counts(spark, root)) == rows_of(expected)
     counts.count_batch(batch_input(spark, ck, 5), 5, root, AS_OF, 7, compact_every=3)
     assert rows_of(counts.read_counts(spark, root)) == rows_of(expected)
+
+
+def test_a_job_resumes_from_its_state_folder(spark, scratch, staged_feed):
+    landing, state = f"{scratch}/landing", f"{scratch}/kept"
+    land(staged_feed[:3], landing)
+    jobs.stream_ticket_upsert(spark, landing, state, files_per_batch=1)
+    land(staged_feed[3:], landing)
+    resumed = jobs.stream_ticket_upsert(spark, landing, state, files_per_batch=1)
+    assert rows_of(resumed) == rows_of(jobs.stream_ticket_upsert(spark, landing))
+    assert batch_input(spark, f"{state}/checkpoint", 3).count() == pq.read_metadata(staged_feed[3]).num_rows
+
+
+def test_quarantine_holds_the_bad_rows_as_they_came(spark, sf001, scratch):
+    from deskload.plans import jobs as batch_jobs
+
+    good = batch_jobs.snapshot_validate(spark, sf001, f"{scratch}/bad")
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert bad.columns == ["source_file", "_c0", "reason"] and bad.count() > 0
+    assert good.count() + bad.count() == pq.read_metadata(f"{sf001}/ticket_snapshot.parquet").num_rows
