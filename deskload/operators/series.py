@@ -15,9 +15,9 @@ Scale notes
   agent holding a third of all rows is spread by the id in the first step and
   reduced to one partial row per task in the second, so no task receives an
   unbounded group.
-* The scorers count every interval of a group in that second aggregation, one
-  conditional count per interval, so a group's whole series comes out of it
-  as one array.
+* The scorers gather a group's interval counts into one array. Its cost follows
+  the intervals that hold tickets, and the plan is as short for 730 intervals as
+  for nine.
 """
 
 from __future__ import annotations
@@ -124,15 +124,22 @@ def interval_count_arrays(
     """One row per group with ``counts``: distinct ids per index ``0..size-1``.
 
     The rows are first reduced to distinct ``(group, index, id)`` -- hashed on
-    all of those columns, so a hot group is spread over many tasks -- and then
-    counted per group with one conditional count per index, which Spark
-    aggregates partially on every task before the second, small shuffle.
+    all of those columns, so a hot group is spread over many tasks -- then
+    counted per group and index, and last gathered per group: at most ``size``
+    short rows each, with the gaps between them filled with zeros.
     """
     distinct = tagged.select(*keys, index_col, id_col).where(F.col(id_col).isNotNull()).distinct()
-    per_index = [F.expr(f"count(CASE WHEN {index_col} = {i} THEN 1 END)").alias(f"_c{i}") for i in range(size)]
-    return distinct.groupBy(*keys).agg(*per_index).select(
-        *keys, F.array(*[F.col(f"_c{i}") for i in range(size)]).alias("counts")
+    per_index = distinct.groupBy(*keys, index_col).agg(F.count(F.lit(1)).alias("_n"))
+    gathered = per_index.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(index_col).alias("i"), F.col("_n").alias("n")))).alias("_c")
     )
+    # Each count is preceded by the zeros between it and the count before it.
+    filled = (
+        "flatten(transform(_c, (c, k) -> concat(array_repeat(0L, "
+        "c.i - if(k = 0, 0, _c[k - 1].i + 1)), array(c.n))))"
+    )
+    rest = f"array_repeat(0L, {size - 1} - element_at(_c, -1).i)"
+    return gathered.select(*keys, F.expr(f"concat({filled}, {rest})").alias("counts"))
 
 
 def dense_grid_counts(
