@@ -37,13 +37,6 @@ COMPARED_METHODS: dict[str, tuple[bool, float | None]] = {
     "score_value_Student": (False, 0.05),
 }
 
-DETAIL_VALUE_COLUMNS = (
-    "count_last_period",
-    "count_mean_calc_period",
-    "count_sem_calc_period",
-    "score_value",
-)
-
 
 # ------------------------------------------------------------------ dense
 

@@ -60,14 +60,22 @@ def key_grid(
     dimension has no such list: the grid is the product with its distinct
     values, which Spark distributes.  Building the plan reads no data.
     """
-    observed = finished.select(entity, *dims).distinct()
-    grid = observed.where(F.col(entity).isNotNull()).select(entity).distinct()
-    for d in dims:
-        values = observed.where(F.col(d).isNotNull()).select(d).distinct()
+    # Tested as results of the aggregation, not as its keys: a filter on a key would
+    # move below it on one side only, and the ticket table would be read once per side.
+    # For the same reason both sides state that a finished ticket has a status.
+    if status_col in dims:
+        finished = finished.where(F.col(status_col).isNotNull())
+    observed = finished.groupBy(entity, *dims).agg(
+        *[F.max(F.col(c).isNotNull()).alias(f"_has_{c}") for c in (entity, *dims)]
+    )
+    used = F.array(*[F.col(f"_has_{c}") for c in (entity, *dims)])
+    grid = observed.where(F.element_at(used, 1)).select(entity).distinct()
+    for i, d in enumerate(dims, start=2):
+        values = observed.where(F.element_at(used, i)).select(d).distinct()
         if d == status_col:
             listed = F.array(*[F.lit(s) for s in FINISHED_STATUSES])
             grid = grid.select("*", F.explode(listed).alias(d)).join(
-                F.broadcast(values.where(F.col(d).isin(*FINISHED_STATUSES))), d, "left_semi"
+                F.broadcast(values), d, "left_semi"
             )
         else:
             grid = grid.crossJoin(values)
@@ -142,6 +150,22 @@ def interval_count_arrays(
     return gathered.select(*keys, F.expr(f"concat({filled}, {rest})").alias("counts"))
 
 
+def dense_active_counts(
+    finished: DataFrame,
+    keys: Sequence[str],
+    grid_start: dt.date,
+    n_intervals: int,
+    interval_days: int,
+    id_col: str = "id",
+    date_col: str = "updated",
+) -> DataFrame:
+    """Groups with tickets in the intervals, each with the array of its dense counts."""
+    tagged = dense_interval_rows(
+        finished.where(not_null(keys)), grid_start, n_intervals, interval_days, date_col
+    )
+    return interval_count_arrays(tagged, keys, "interval_index", n_intervals, id_col)
+
+
 def dense_grid_counts(
     finished: DataFrame,
     entity: str,
@@ -154,10 +178,9 @@ def dense_grid_counts(
 ) -> DataFrame:
     """Key grid rows, each with the array of its ``n_intervals`` dense counts."""
     keys = [entity, *dims]
-    tagged = dense_interval_rows(
-        finished.where(not_null(keys)), grid_start, n_intervals, interval_days, date_col
+    counted = dense_active_counts(
+        finished, keys, grid_start, n_intervals, interval_days, id_col, date_col
     )
-    counted = interval_count_arrays(tagged, keys, "interval_index", n_intervals, id_col)
     grid = key_grid(finished, entity, dims)
     zeros = F.array_repeat(F.lit(0).cast("long"), n_intervals)
     return grid.join(counted, keys, "left").select(

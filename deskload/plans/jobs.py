@@ -23,6 +23,7 @@ from deskload.operators.scoring import (
     METHODS,
     compare_methods_dense,
     compare_methods_sparse,
+    dense_detail,
     dense_scored,
     score_dense,
     score_sparse,
@@ -250,7 +251,10 @@ def compare_scorers_by_channel(spark: SparkSession, tables_dir: str) -> DataFram
     """Sparse and dense scores of each active agent, status and channel side by side."""
     extract = _channel_extract(spark, tables_dir)
     sparse = score_sparse(extract, DEFAULTS)
-    dense = score_dense(extract, DEFAULTS, dims=("status", "channel")).select(
+    # A group active for the sparse scorer has tickets in the dense intervals: no grid is needed.
+    n, start = DEFAULTS.n_intervals, AS_OF - dt.timedelta(days=DEFAULTS.period_days)
+    counts = S.dense_active_counts(extract, _CHANNEL_KEYS, start, n, DEFAULTS.interval_days)
+    dense = dense_detail(S.series_slice(counts, _CHANNEL_KEYS, 0, n), _CHANNEL_KEYS, DEFAULTS).select(
         *_CHANNEL_KEYS, F.col("score_value").alias("dense_score")
     )
     return sparse.join(dense, _CHANNEL_KEYS, "inner").select(

@@ -38,6 +38,13 @@ def test_status_grid_needs_no_cross_product(spark, sf001):
     assert "LeftSemi" in text
 
 
+def test_status_grid_reads_the_tickets_once(spark, sf001):
+    df = jobs.key_grid(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 @pytest.mark.parametrize(
     "name",
     ["score_by_status", "score_by_channel_robust_student", "compare_methods_by_status",
