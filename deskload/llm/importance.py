@@ -86,7 +86,9 @@ def importance(text: Column, ratios: np.ndarray, n: int = 1) -> Column:
         found = (ngram_buckets(t, n) for t in texts)
         return pd.Series([float(ratios[b].sum()) / max(len(b), 1) ** 0.5 for b in found], dtype=float)
 
-    return score(text)
+    # Spark copies a deterministic function into every later use of its result,
+    # a filter included, and would score each text twice.
+    return score.asNondeterministic()(text)
 
 
 def gumbel(seed: int, *columns: str) -> Column:
