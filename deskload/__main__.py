@@ -56,6 +56,11 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("--results-dir", "--quarantine-dir", "--state-dir", "--developer"):
         places.add_argument(name, **given)
     places.add_argument("--files-per-batch", type=int, help="of a stream", **given)
+    weekly = parser.add_argument_group("scheduled weekly run")
+    for name in ("--source", "--source-format", "--detail-target", "--total-target", "--target-format"):
+        weekly.add_argument(name, **given)
+    for name in ("--first-anchor", "--last-anchor"):
+        weekly.add_argument(name, type=dt.date.fromisoformat, **given)
     args = parser.parse_args(argv)
     options = {k: v for k, v in vars(args).items() if k not in OWN_OPTIONS}
     chosen = {k: options.pop(k) for k in SETTINGS_OPTIONS if k in options}

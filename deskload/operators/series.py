@@ -137,9 +137,14 @@ def interval_count_arrays(
     short rows each, with the gaps between them filled with zeros.
     """
     distinct = tagged.select(*keys, index_col, id_col).where(F.col(id_col).isNotNull()).distinct()
-    per_index = distinct.groupBy(*keys, index_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_index = distinct.groupBy(*keys, index_col).agg(F.count(F.lit(1)).alias("n"))
+    return gather_counts(per_index, keys, index_col, size)
+
+
+def gather_counts(per_index: DataFrame, keys: Sequence[str], index_col: str, size: int) -> DataFrame:
+    """One row per group with ``counts``, from one row with its count ``n`` per index."""
     gathered = per_index.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(index_col).alias("i"), F.col("_n").alias("n")))).alias("_c")
+        F.sort_array(F.collect_list(F.struct(F.col(index_col).alias("i"), "n"))).alias("_c")
     )
     # Each count is preceded by the zeros between it and the count before it.
     filled = (

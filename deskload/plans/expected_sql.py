@@ -59,6 +59,24 @@ CLASSIFY = (
 # ------------------------------------------------------------------ dense
 
 
+def dense_spread_sql(n: int) -> str:
+    """CTE chain from ``ser`` (keys, current count, history) to ``dstats``."""
+    return f"""d1 AS (
+  SELECT *, list_sum(history) / {float(n - 1)} AS mean,
+         CAST(list_aggregate(history, 'median') AS DOUBLE) AS median
+  FROM ser
+),
+d2 AS (SELECT *, {r2('mean')} AS mean_rounded FROM d1),
+d3 AS (
+  SELECT *, {r2(r2(f"list_sum(list_transform(history, lambda x: {r2('(x - mean_rounded) * (x - mean_rounded)')}))") + f" / {float(n - 1)}")} AS variance
+  FROM d2
+),
+d4 AS (SELECT *, sqrt(variance) AS std_raw FROM d3),
+d5 AS (SELECT *, {p2('std_raw')} AS std FROM d4),
+d6 AS (SELECT *, std / sqrt({float(n)}) AS sem_raw FROM d5),
+dstats AS (SELECT *, {p2('sem_raw')} AS sem FROM d6)"""
+
+
 def dense_stats_sql(
     finished: str,
     entity: str = "assignee_id",
@@ -100,20 +118,7 @@ ser AS (
          list(n ORDER BY i) FILTER (WHERE i < {n - 1}) AS history
   FROM cnt GROUP BY {klist}
 ),
-d1 AS (
-  SELECT *, list_sum(history) / {float(n - 1)} AS mean,
-         CAST(list_aggregate(history, 'median') AS DOUBLE) AS median
-  FROM ser
-),
-d2 AS (SELECT *, {r2('mean')} AS mean_rounded FROM d1),
-d3 AS (
-  SELECT *, {r2(r2(f"list_sum(list_transform(history, lambda x: {r2('(x - mean_rounded) * (x - mean_rounded)')}))") + f" / {float(n - 1)}")} AS variance
-  FROM d2
-),
-d4 AS (SELECT *, sqrt(variance) AS std_raw FROM d3),
-d5 AS (SELECT *, {p2('std_raw')} AS std FROM d4),
-d6 AS (SELECT *, std / sqrt({float(n)}) AS sem_raw FROM d5),
-dstats AS (SELECT *, {p2('sem_raw')} AS sem FROM d6)"""
+{dense_spread_sql(n)}"""
 
 
 def dense_band_sql(n: int, robust: bool, alpha: float | None) -> tuple[str, str]:
@@ -536,6 +541,113 @@ WEEKLY_SCORE_CHANGES = f"""SELECT as_of, assignee_id, score_value,
        score_value - lag(score_value) OVER (PARTITION BY assignee_id ORDER BY as_of) AS change
 FROM ({WEEKLY_SCORE_HISTORY}) w"""
 
+# ------------------------------------------------- history, weeks, back-test
+
+WEEKLY_ANCHORS = [AS_OF - dt.timedelta(days=7 * j) for j in reversed(range(8))]
+
+PUBLISHED_WEEKS = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS as_of, assignee_id, status, count_last_period, count_mean_calc_period,
+       count_sem_calc_period, CAST(score_value AS BIGINT) AS score_value, 'deskload' AS developer
+FROM ({dense_detail_sql(finished_sql(
+    ["assignee_id", "status"], f"(SELECT * FROM tickets WHERE CAST(updated_at AS DATE) <= DATE '{a}')"
+), as_of=a)}) d"""
+    for a in WEEKLY_ANCHORS
+)
+
+
+def _backtest_part(scorer: str, method: str, robust: bool, alpha: float | None) -> str:
+    cases = []
+    for a in WEEKLY_ANCHORS:
+        if scorer == "dense":
+            lo, hi = dense_band_sql(PERIOD // INTERVAL, robust, alpha)
+            centre, stats = "median" if robust else "mean", dense_stats_sql(_STATUS, as_of=a)
+            source, past = "dstats", "list_sum(history) > 0"
+        else:
+            lo, hi, join = sparse_band_sql(alpha)
+            centre, stats = "centre", sparse_stats_sql(_CHANNEL, robust, as_of=a)
+            source, past = f"sstats {join}", "history_size > 0"
+        cases.append(
+            f"SELECT * FROM (WITH {stats} SELECT c, {centre} AS centre, {lo} AS lo, {hi} AS hi FROM {source} WHERE {past})"
+        )
+    return f"""SELECT '{scorer}' AS scorer, '{method}' AS method, CAST(count(*) AS BIGINT) AS tested,
+       avg(CASE WHEN c BETWEEN lo AND hi THEN 1.0 ELSE 0.0 END) AS inside_share,
+       avg(abs(c - centre)) AS mean_abs_error
+FROM ({" UNION ALL ".join(cases)})"""
+
+
+METHOD_BACKTEST = "\nUNION ALL\n".join(
+    _backtest_part(scorer, method, robust, alpha)
+    for scorer in ("dense", "sparse")
+    for method, robust, alpha in (
+        ("mean_sem", False, None), ("median_sem", True, None), ("mean_t", False, ALPHA), ("median_t", True, ALPHA)
+    )
+)
+
+_STATES = """states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id, since
+      ORDER BY loaded DESC, change_id DESC, status DESC NULLS LAST, assignee_id DESC NULLS LAST, channel DESC NULLS LAST
+    ) AS rn
+    FROM (
+      SELECT id, updated_at AS since, 1 AS loaded, 0 AS change_id, status, assignee_id, channel, false AS gone FROM tickets
+      UNION ALL
+      SELECT ticket_id, changed_at, 0, change_id, status, assignee_id, channel, op = 'delete' FROM ticket_changes
+    )
+  ) WHERE rn = 1
+)"""
+
+TICKET_STATE_HISTORY = f"""WITH {_STATES},
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR gone <> lag(gone) OVER w
+    OR (NOT gone AND (status IS DISTINCT FROM lag(status) OVER w
+      OR assignee_id IS DISTINCT FROM lag(assignee_id) OVER w OR channel IS DISTINCT FROM lag(channel) OVER w)) AS starts
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY since)
+),
+periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since) AS valid_to FROM compared WHERE starts
+)
+SELECT id, status, assignee_id, channel, since AS valid_from, valid_to FROM periods WHERE NOT gone"""
+
+
+def _open_work() -> str:
+    n = PERIOD // INTERVAL
+    return f"""WITH periods AS ({TICKET_STATE_HISTORY}),
+days AS (SELECT i, DATE '{AS_OF}' + 1 - CAST(({n - 1} - i) * {INTERVAL} AS INTEGER) AS midnight FROM range({n}) r(i)),
+held AS (
+  SELECT assignee_id, i, count(*) AS n FROM periods JOIN days
+    ON valid_from < midnight AND (valid_to IS NULL OR valid_to >= midnight)
+  WHERE status IN ('new', 'open', 'pending', 'hold') AND assignee_id IS NOT NULL GROUP BY ALL
+),
+cnt AS (
+  SELECT a.assignee_id, d.i, coalesce(h.n, 0) AS n
+  FROM (SELECT DISTINCT assignee_id FROM held) a CROSS JOIN days d LEFT JOIN held h ON h.assignee_id = a.assignee_id AND h.i = d.i
+),
+ser AS (
+  SELECT assignee_id, max(n) FILTER (WHERE i = {n - 1}) AS c, list(n ORDER BY i) FILTER (WHERE i < {n - 1}) AS history
+  FROM cnt GROUP BY assignee_id
+),
+{dense_spread_sql(n)},
+banded AS (SELECT *, {_lo} AS lo, {_hi} AS hi FROM dstats)
+SELECT assignee_id, CAST(c AS BIGINT) AS count_last_period, mean_rounded AS count_mean_calc_period,
+       sem AS count_sem_calc_period, CAST({CLASSIFY} AS INTEGER) AS score_value
+FROM banded"""
+
+
+SCORE_OPEN_WORK = _open_work()
+
+MISSED_FINISHED_WORK = f"""WITH meant AS (
+  SELECT assignee_id, id, status IN ('closed', 'solved') AS exact, channel IS NOT NULL AS has_channel
+  FROM tickets
+  WHERE CAST(updated_at AS DATE) BETWEEN DATE '{AS_OF - dt.timedelta(days=PERIOD - 1)}' AND DATE '{AS_OF}'
+    AND lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) IN ('closed', 'solved')
+)
+SELECT assignee_id, CAST(count(*) AS BIGINT) AS finished_tickets,
+       CAST(count(*) FILTER (WHERE NOT exact) AS BIGINT) AS misspelt_only,
+       CAST(count(*) FILTER (WHERE exact AND NOT seen) AS BIGINT) AS no_channel_only
+FROM (SELECT assignee_id, id, bool_or(exact) AS exact, bool_or(exact AND has_channel) AS seen FROM meant GROUP BY ALL)
+GROUP BY assignee_id"""
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -590,4 +702,9 @@ BY_QUERY = {
     "publish_channel_scores": PUBLISHED_CHANNEL_SCORES,
     "agent_drilldown": AGENT_DRILLDOWN,
     "weekly_score_changes": WEEKLY_SCORE_CHANGES,
+    "publish_missing_weeks": PUBLISHED_WEEKS,
+    "method_backtest": METHOD_BACKTEST,
+    "ticket_state_history": TICKET_STATE_HISTORY,
+    "score_open_work": SCORE_OPEN_WORK,
+    "missed_finished_work": MISSED_FINISHED_WORK,
 }

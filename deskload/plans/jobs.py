@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings
-from deskload.operators import approx, backlog, series as S, versions
+from deskload.operators import approx, backlog, history, missed, series as S, versions
 from deskload.operators.scoring import (
     METHODS,
     compare_methods_dense,
@@ -47,6 +47,7 @@ AS_OF = dt.date(2018, 4, 1)
 DEFAULTS = ScoreSettings(as_of=AS_OF, period_days=63, interval_days=7)
 DEVELOPER = "deskload"
 STUDENT_ALPHA = 0.05
+FIRST_WEEKLY_ANCHOR = dt.date(2018, 2, 11)
 
 
 # ------------------------------------------------------------------ inputs
@@ -355,6 +356,24 @@ def weekly_score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_changes(weekly_score_history(spark, tables_dir))
 
 
+def missed_finished_work(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Finished tickets per agent that the scorers leave out, and why."""
+    return missed.missed_finished_work(tickets(spark, tables_dir), settings.as_of, settings.period_days)
+
+
+def _weekly_anchors(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=d) for d in range(0, (last - first).days + 1, 7)]
+
+
+def method_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each method's centre and band foresaw the counts of eight past weeks."""
+    anchors = _weekly_anchors(FIRST_WEEKLY_ANCHOR, AS_OF)
+    extract = _channel_extract(spark, tables_dir)
+    return runs.method_backtest(extract, anchors, DEFAULTS.period_days, DEFAULTS.interval_days)
+
+
 # ------------------------------------------------------- versions and feed
 
 
@@ -379,6 +398,19 @@ def score_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_dense(_ticket_extract(ticket_upsert(spark, tables_dir)), DEFAULTS)
 
 
+def ticket_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's periods of unchanged status, agent and channel."""
+    return history.state_periods(tickets(spark, tables_dir), ticket_changes_table(spark, tables_dir))
+
+
+def score_open_work(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Rate each agent's open tickets in hand against their own past weeks."""
+    changes = ticket_changes_table(spark, tables_dir)
+    return history.score_open_work(tickets(spark, tables_dir), changes, settings)
+
+
 # ---------------------------------------------------------------- settings
 
 
@@ -471,6 +503,40 @@ def publish_channel_scores(
     return _publish(spark, tables_dir, results_dir, settings, developer, detail, True)
 
 
+def publish_missing_weeks(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_format: str = "parquet",
+    detail_target: str | None = None,
+    total_target: str | None = None,
+    target_format: str = "parquet",
+    first_anchor: dt.date = FIRST_WEEKLY_ANCHOR,
+    last_anchor: dt.date = AS_OF,
+    settings: ScoreSettings = DEFAULTS,
+    developer: str = DEVELOPER,
+) -> DataFrame:
+    """Scheduled run: score the weekly anchors that the result tables lack, and append them.
+
+    ``source`` defaults to the ticket table of ``tables_dir``. Source and targets are
+    paths, or catalog tables where their format is ``table``. Targets that are not named
+    are new tables of this run. Each anchor is scored from the tickets updated up to it.
+    """
+    source = source or f"{tables_dir}/tickets.parquet"
+    named = {"table": source} if source_format == "table" else {"path": source, "format": source_format}
+    fresh = None if detail_target and total_target else run_dir(spark, "weekly")
+    return runs.publish_missing_anchors(
+        spark,
+        read_tickets(spark, **named),
+        _weekly_anchors(first_anchor, last_anchor),
+        settings,
+        detail_target or f"{fresh}/score_result_status",
+        total_target or f"{fresh}/score_result_total",
+        developer,
+        target_format,
+    )
+
+
 # -------------------------------------------------------------- snapshots
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskload.config import ScoreSettings
-from deskload.operators import series as S
+from deskload.operators import backtest, series as S
 from deskload.operators.scoring import (
+    dense_detail,
     dense_scored,
     score_dense,
     score_sparse,
@@ -254,6 +255,13 @@ def anchor_series(
     grid_start = ordered[0] - dt.timedelta(days=period_days)
     total = n + (ordered[-1] - ordered[0]).days // interval_days
     counts = S.dense_grid_counts(finished, entity, dims, grid_start, total, interval_days)
+    return _anchor_slices(counts, keys, ordered, n, interval_days)
+
+
+def _anchor_slices(
+    counts: DataFrame, keys: Sequence[str], ordered: Sequence[dt.date], n: int, interval_days: int
+) -> DataFrame:
+    """Each anchor's series of ``n`` intervals, cut out of counts on their shared grid."""
     slots = F.array(
         *[
             F.struct(
@@ -328,3 +336,92 @@ def weekly_score_history(
     series = anchor_series(finished, anchors, period_days, interval_days, entity)
     scored = dense_scored(series, period_days // interval_days, {"score_value": (False, None)})
     return scored.groupBy("as_of", entity).agg(F.avg("score_value").alias("score_value"))
+
+
+# ---------------------------------------------------------- scheduled weeks
+
+WEEKLY_COLUMNS = {
+    "detail": "as_of string, assignee_id long, status string, count_last_period long, "
+    "count_mean_calc_period double, count_sem_calc_period double, score_value long, developer string",
+    "total": "as_of string, assignee_id long, score_value double, developer string",
+}
+
+
+def scores_as_known(finished: DataFrame, anchors: Sequence[dt.date], settings: ScoreSettings) -> DataFrame:
+    """Dense detail of several anchors, each from the tickets updated up to that day.
+
+    Intervals end at their anchor, so later tickets can only add agents and statuses:
+    a row stays where both had a finished ticket by then. All anchors share one count pass.
+    """
+    known = finished.where(F.col("updated") <= F.lit(max(anchors)))
+    series = anchor_series(known, anchors, settings.period_days, settings.interval_days)
+    agents = known.groupBy("assignee_id").agg(F.min("updated").alias("_agent_from"))
+    # At most one row per finished status.
+    statuses = F.broadcast(known.groupBy("status").agg(F.min("updated").alias("_status_from")))
+    seen = series.join(agents, "assignee_id").join(statuses, "status").where(
+        F.greatest("_agent_from", "_status_from") <= F.col("as_of")
+    )
+    return dense_detail(seen, ["as_of", "assignee_id", "status"], settings)
+
+
+def publish_missing_anchors(
+    spark: SparkSession,
+    tickets: DataFrame,
+    anchors: Sequence[dt.date],
+    settings: ScoreSettings,
+    detail_target: str,
+    total_target: str,
+    developer: str,
+    target_format: str = "parquet",
+) -> DataFrame:
+    """Score the anchors that the result tables lack and append them, one by one.
+
+    An anchor adds one file to each table (a row per agent and status, and one per
+    agent), so its rows appear together or not at all. Totals are taken from the
+    published detail; a run stopped between the two tables is completed by the next.
+    Returns the detail table's rows of ``anchors``.
+    """
+    work_dir(spark)
+
+    def published(kind: str, target: str) -> DataFrame:
+        return sinks.read_results(spark, target, WEEKLY_COLUMNS[kind], target_format).where(
+            F.col("as_of").isin([str(a) for a in anchors])
+        )
+
+    def missing(kind: str, target: str) -> list[dt.date]:
+        found = {r["as_of"] for r in published(kind, target).select("as_of").distinct().collect()}
+        return [a for a in anchors if str(a) not in found]
+
+    def append(rows: DataFrame, target: str) -> None:
+        sinks.append_results(rows.repartition(1), target, developer, format=target_format)
+
+    unscored = missing("detail", detail_target)
+    if unscored:
+        scores = scores_as_known(ticket_extract(tickets), unscored, settings).checkpoint()
+        for anchor in unscored:
+            append(scores.where(F.col("as_of") == F.lit(anchor)), detail_target)
+    for anchor in missing("total", total_target):
+        rows = published("detail", detail_target).where(F.col("as_of") == str(anchor))
+        append(rows.groupBy("as_of", "assignee_id").agg(F.avg("score_value").alias("score_value")), total_target)
+    return published("detail", detail_target)
+
+
+# ---------------------------------------------------------------- back-test
+
+
+def method_backtest(
+    channel_extract: DataFrame, anchors: Sequence[dt.date], period_days: int, interval_days: int
+) -> DataFrame:
+    """Both scorers' methods measured at past anchors: two count passes, no grid.
+
+    ``anchors`` lie a whole number of intervals apart, and ``period_days`` holds whole
+    intervals. Only groups with history count, so idle ones need not be filled in.
+    """
+    n, ordered = period_days // interval_days, sorted(anchors)
+    total = n + (ordered[-1] - ordered[0]).days // interval_days
+    keys = ["assignee_id", "status"]
+    start = ordered[0] - dt.timedelta(days=period_days)
+    counts = S.dense_active_counts(channel_extract, keys, start, total, interval_days)
+    dense = _anchor_slices(counts, keys, ordered, n, interval_days)
+    sparse = sparse_anchor_series(channel_extract, ordered, period_days, interval_days)
+    return backtest.backtest_dense(dense, n).union(backtest.backtest_sparse(sparse, n))
