@@ -1,9 +1,13 @@
 """Keep the documents that look like good ones, by importance resampling.
 
 Two generative models count hashed n-grams: one over the whole corpus (raw
-text), one over labelled good documents (target text). A document's importance
-is the sum of its n-grams' log-likelihood ratios, divided by the root of their
-number so that long and short texts compare. Gumbel noise on the importance and
+text), one over labelled good documents (target text). Each n-gram's log-likelihood
+ratio is moved toward zero by ``CERTAINTY`` standard errors: otherwise the chance
+differences of hundreds of ordinary words outweigh the few words that make a text
+toxic. Words in a row that repeat for the third time or more count as one symbol, which
+tells stuttered text apart whatever its words are. A document's importance is the
+sum of its n-grams' ratios, divided by the root of their number so that long and
+short texts compare. Gumbel noise on the importance and
 a top-k cut then sample documents without replacement in proportion to their
 (tempered) weights.
 
@@ -32,13 +36,17 @@ from deskload.llm.working import stored
 
 BUCKETS = 1 << 20
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-SMOOTHING = 1.0
+SMOOTHING = 0.5
+CERTAINTY = 2.0
+STUTTER = 0  # stands for the hash of a word that follows itself twice
 
 
 def ngram_buckets(text: str | None, n: int = 1) -> np.ndarray:
     """Hash bucket of every n-gram of words and punctuation runs, repeats included."""
     tokens = TOKEN.findall(text.lower()) if text else []
     hashes = np.fromiter(map(zlib.crc32, map(str.encode, tokens)), np.uint64, len(tokens))
+    stutters = (hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2])
+    hashes[2:][stutters] = STUTTER
     grams = hashes[: max(0, len(hashes) - n + 1)].copy()
     for i in range(1, n):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(grams)]
@@ -60,7 +68,7 @@ def _count(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
 
 
 def log_ratios(docs: DataFrame, n: int = 1) -> np.ndarray:
-    """Per bucket, the smoothed log-likelihood ratio of target text to raw text.
+    """Per bucket, the part of the log-likelihood ratio of target to raw text that is certain.
 
     ``docs`` has the columns text and role ("target" for the target text).
     """
@@ -74,8 +82,11 @@ def log_ratios(docs: DataFrame, n: int = 1) -> np.ndarray:
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"].to_numpy()] = counts["raw"].to_numpy()
     target[counts["bucket"].to_numpy()] = counts["target"].to_numpy()
-    expected = raw * (target.sum() / max(raw.sum(), 1.0))
-    return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
+    share = target.sum() / max(raw.sum(), 1.0)
+    expected = raw * share + SMOOTHING
+    ratios = np.log((target + SMOOTHING) / expected)
+    errors = np.sqrt((1 - share) / expected)
+    return (np.sign(ratios) * np.maximum(np.abs(ratios) - CERTAINTY * errors, 0)).astype(np.float32)
 
 
 def importance(text: Column, ratios: np.ndarray, n: int = 1) -> Column:
