@@ -1,15 +1,15 @@
-"""Find passages that documents repeat word for word, with a sparse suffix array.
+"""Find passages that documents repeat word for word, by the first words of their suffixes.
 
-Of all suffixes of all texts, only those at positions that the content itself
-selects (minimisers) are kept; any repeated passage of ``min_words`` words has
-one near its start in all its copies. The suffixes are sorted by their first
-``DEPTH`` words over the whole corpus, and neighbours in that order are compared:
-where they agree on all those words, the match is extended left and right in
-both texts as far as it goes.
+Two documents share a passage of ``min_words`` words where suffixes of both begin
+with the same ``min_words`` words. Comparing all suffixes of all texts would take
+many times the corpus, so seeds narrow them down: runs of ``SEED_WORDS`` words at
+positions that the content itself selects (minimisers). Only suffixes that begin
+with seeds of several documents are compared, each in full length.
 
-A passage shared by thousands of documents puts their suffixes next to each
-other, so each is compared with its neighbour, never with all others. The sort
-includes the document id, which splits such a run over as many tasks as it needs.
+Each is matched with its first holder, the document with the smallest id, so a
+passage that thousands of documents share gives one match per document. The match
+is then extended left and right in both texts as far as it goes. Every word of a
+passage that an earlier document holds is therefore in a reported passage.
 
 Defined cases: texts shorter than a passage are never reported; rows without an
 id are left out; exact copies share one passage as long as the text; passages
@@ -18,89 +18,43 @@ repeated within one document only are not reported; repeated rows count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import window as W
 
-from deskload.llm.passages import found_passages, one_per_pair, selected_positions
+from deskload.llm.passages import (
+    found_passages,
+    in_texts,
+    one_per_pair,
+    selected_positions,
+    whole_runs,
+    with_first_holder,
+)
 from deskload.llm.words import minimisers, sequence_hashes
 from deskload.llm.working import stored
 
 SEED_WORDS = 8
 WINDOW = 24
-DEPTH = 12
-#: The first suffix kept in a passage starts at most WINDOW - 1 words into it.
-SHORTEST = WINDOW - 1 + max(DEPTH, SEED_WORDS)
-
+#: A shorter passage need not hold a whole window of seeds.
+SHORTEST = WINDOW - 1 + SEED_WORDS
 
-def suffixes(docs: DataFrame) -> DataFrame:
-    """(suffix, doc_id, pos): the first words of each kept suffix, as sortable hashes."""
 
-    def select(hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        at = minimisers(sequence_hashes(hashes, SEED_WORDS), WINDOW)
-        at = at[at + DEPTH <= len(hashes)]
-        first = (hashes >> np.uint64(32)).astype(">u4")[at[:, None] + np.arange(DEPTH)].tobytes()
-        return at, [first[i : i + 4 * DEPTH] for i in range(0, len(first), 4 * DEPTH)]
+def seeds(docs: DataFrame) -> DataFrame:
+    """(seed, doc_id, pos) of every selected run of words."""
 
-    return selected_positions(docs, "suffix", "binary", select)
+    def select(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = sequence_hashes(hashes, SEED_WORDS)
+        at = minimisers(runs, WINDOW)
+        return at, runs[at]
 
+    return selected_positions(docs, "seed", select)
 
-def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Equal neighbours of a sorted partition, and its first and last suffix.
 
-    ``edge`` is null for a pair of neighbours; the ends of the partition have its
-    number there, to be compared with the next partition's.
-    """
-    part = TaskContext.get().partitionId()
-    last: pd.DataFrame | None = None
-    columns = ["suffix", "doc_id", "pos", "other_id", "other_pos", "edge"]
-
-    def end(row: pd.DataFrame) -> pd.DataFrame:
-        return row.assign(other_id=None, other_pos=None, edge=part)[columns]
-
-    for frame in frames:
-        if not len(frame):
-            continue
-        if last is None:
-            yield end(frame.iloc[:1])
-        else:
-            frame = pd.concat([last, frame], ignore_index=True)
-        before = frame.shift(1)
-        same = (frame["suffix"] == before["suffix"]) & (frame["doc_id"] != before["doc_id"])
-        pairs = frame.assign(other_id=before["doc_id"], other_pos=before["pos"], edge=None)[same]
-        yield pairs.assign(suffix=None)[columns]
-        last = frame.iloc[-1:]
-    if last is not None:
-        yield end(last)
-
-
-def neighbour_matches(kept: DataFrame) -> DataFrame:
-    """(doc_id, pos, other_id, other_pos) of neighbouring suffixes that agree."""
-    order = ["suffix", "doc_id", "pos"]
-    compared = stored(
-        kept.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(
-            _neighbours,
-            "suffix binary, doc_id long, pos int, other_id long, other_pos int, edge int",
-        ),
-        "suffix-neighbours",
-    )
-    inner = compared.where("edge IS NULL").select("doc_id", "pos", "other_id", "other_pos")
-    # Two rows per partition: the last suffix of one meets the first of the next.
-    along = W.Window.orderBy("edge", *order)
-    ends = compared.where("edge IS NOT NULL").select(
-        *order,
-        "edge",
-        *[F.lag(c).over(along).alias(f"last_{c}") for c in (*order, "edge")],
+def suffixes(docs: DataFrame, min_words: int) -> DataFrame:
+    """(suffix, doc_id, pos): first words of the suffixes that may repeat, and their first seed."""
+    held = with_first_holder(stored(seeds(docs), "suffix-seeds"), "seed")
+    return in_texts(
+        held, docs, "suffix", lambda hashes, known: whole_runs(hashes, known, min_words, SEED_WORDS, WINDOW)
     )
-    across = ends.where("edge <> last_edge AND suffix = last_suffix AND doc_id <> last_doc_id")
-    return inner.union(across.select("doc_id", "pos", "last_doc_id", "last_pos"))
 
 
 def extend(a: np.ndarray, b: np.ndarray, matches: np.ndarray, min_words: int):
@@ -117,11 +71,12 @@ def extend(a: np.ndarray, b: np.ndarray, matches: np.ndarray, min_words: int):
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Passages of ``doc_id`` that ``other_id``, its neighbour in suffix order, holds too.
+    """Passages of ``doc_id`` that ``other_id``, a document with a smaller id, holds too.
 
     ``start`` and ``other_start`` are word positions and ``size`` counts words.
     """
     if min_words < SHORTEST:
         raise ValueError(f"passages of at least {SHORTEST} words can be found")
-    pairs = one_per_pair(neighbour_matches(suffixes(docs)))
+    matches = with_first_holder(stored(suffixes(docs, min_words), "suffixes"), "suffix")
+    pairs = one_per_pair(matches.where("doc_id <> other_id"))
     return found_passages(pairs, docs, lambda a, b, m: extend(a, b, m, min_words))

@@ -39,6 +39,14 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def window_minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` neighbouring hashes, by start position, where the smallest one is."""
+    if len(hashes) < window:
+        return np.empty(0, np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
+    return views.argmin(axis=1) + np.arange(len(views))
+
+
 def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
     """Positions of the smallest hash of every ``window`` neighbouring ones.
 
@@ -49,6 +57,4 @@ def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
         return np.empty(0, np.int64)
     if len(hashes) <= window:
         return np.array([int(hashes.argmin())])
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    starts = np.arange(len(views))
-    return np.unique(views.argmin(axis=1) + starts)
+    return np.unique(window_minimisers(hashes, window))
