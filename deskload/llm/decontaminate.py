@@ -168,7 +168,8 @@ def benchmark_matches(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns
-    )
+    """``docs`` without the rows whose text holds a benchmark item, with or without an id."""
+    row = F.xxhash64("doc_id", "text")
+    found = benchmark_matches(docs.select(row.alias("doc_id"), "text"), items)
+    held = found.select(F.col("doc_id").alias("held")).distinct()
+    return docs.join(held, row == F.col("held"), "left_anti").select(docs.columns)

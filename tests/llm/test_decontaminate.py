@@ -51,6 +51,15 @@ def test_equals_a_search_of_all_windows(spark, make_docs, odd_texts):
     assert kept == {d for d, _ in pairs} - {d for d, _ in want}
 
 
+def test_only_rows_that_hold_an_item_are_dropped(spark, make_docs):
+    item = " ".join(f"question{i}" for i in range(20))
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [(None, "no item here"), (None, None), (1, "none here either"), (2, item[:50])]
+    docs = make_docs([*clean, (None, f"before {item} after"), (1, item)])
+    kept = [(r.doc_id, r.text) for r in drop_contaminated(docs, bench).collect()]
+    assert sorted(kept, key=str) == sorted(clean, key=str)
+
+
 def test_empty_tables(spark, make_docs, odd_texts):
     bench = spark.createDataFrame([(1, "some item of the benchmark")], "item_id long, text string")
     assert benchmark_matches(make_docs([]), bench).count() == 0
