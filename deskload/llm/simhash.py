@@ -148,7 +148,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the smallest doc_id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with the smallest doc_id of each near-duplicate group; rows without an id stay.
+
+    If that id has several rows, one row of each fingerprint stays.
+    """
+    groups = stored(near_duplicate_groups(docs, shingle, max_bits), "near-duplicate-groups")
+    known = groups.where("doc_id IS NOT NULL")
+    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    later = known.where("doc_id <> component_id").select("doc_id")
+    single = docs.join(later.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    # Rows that share an id are told apart by their fingerprints.
+    first = known.where("doc_id = component_id").select("doc_id", F.col("fingerprint").alias("_print"))
+    several = (
+        docs.join(repeated, "doc_id", "left_semi")
+        .withColumn("_print", fingerprints(F.col("text"), shingle))
+        .join(first, ["doc_id", "_print"], "left_semi")
+        .dropDuplicates(["doc_id", "_print"])
+    )
+    return single.union(several.select(docs.columns))

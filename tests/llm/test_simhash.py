@@ -50,6 +50,13 @@ def test_groups_equal_a_comparison_of_all_pairs(make_docs, odd_texts):
     assert sorted(kept, key=str) == sorted([*set(want.values()), None], key=str)
 
 
+def test_one_row_of_a_repeated_first_document_stays(make_docs):
+    one, other = "one text that several rows repeat", "quite another text under an id used twice"
+    rows = [(1, one), (1, one), (2, one), (2, other), (2, other), (3, other), (None, one), (None, one)]
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(make_docs(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, other), (None, one), (None, one)], key=str)
+
+
 def test_large_and_small_buckets_link_the_same_groups(spark):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(5)]
