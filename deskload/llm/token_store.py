@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 from tokenizers import Tokenizer
@@ -40,6 +40,7 @@ BLOCK_TOKENS = 1 << 20
 BLOCK_DOCS = 1024
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 20_000
+SAMPLE_PIECES = 10  # of a longer text, evenly spread from its start to its end
 DICTIONARY_BYTES = 64 << 10
 
 BLOCKS = (
@@ -72,6 +73,14 @@ def _serialized(ids: bytes, end_id: int, width: str) -> bytes:
     return np.append(np.frombuffer(ids, ID_TYPE), end_id).astype(width).tobytes()
 
 
+def _sampled(text: Column) -> Column:
+    """Texts of up to ``SAMPLE_CHARS`` characters whole, pieces from all parts of longer ones."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    step = (F.char_length(text) - size) / (SAMPLE_PIECES - 1)
+    pieces = [F.substring(text, (step * i).cast("int") + 1, F.lit(size)) for i in range(SAMPLE_PIECES)]
+    return F.when(F.char_length(text) > SAMPLE_CHARS, F.concat_ws(" ", *pieces)).otherwise(text)
+
+
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes:
     """A dictionary from the id arrays of at most ``SAMPLE_DOCS`` documents, chosen by hash.
 
@@ -81,7 +90,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes
     width = _width(tokenizer_json, end_id)
     every = max(1, docs.count() // SAMPLE_DOCS)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    rows = chosen.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).collect()
+    rows = chosen.select(_sampled(F.col("text")).alias("text")).limit(SAMPLE_DOCS).collect()
     encode = _encoder(tokenizer_json)
     samples = [_serialized(i, end_id, width) for g in groups(r.text for r in rows) for i in encode(g)]
     try:

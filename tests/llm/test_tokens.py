@@ -1,10 +1,11 @@
 import random
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from deskload.llm.bpe import TextEncoder, decode_documents, encode_documents
-from deskload.llm.token_store import read_token_store, write_token_store
+from deskload.llm.token_store import read_token_store, train_dictionary, write_token_store
 
 
 def library_ids(tokenizer_file, texts):
@@ -51,6 +52,14 @@ def test_store_round_trip_and_single_documents(spark, make_docs, odd_texts, toke
     assert {r.doc_id: r.ids for r in one} == {r.doc_id: r.ids for r in rows if r.doc_id in (2500, 7)}
 
 
+def test_dictionary_learns_from_all_parts_of_a_long_text(make_docs, tokenizer_file):
+    parts = [" apple" * 5000, " river" * 5000, " window" * 5000]
+    raw = train_dictionary(make_docs([(1, "".join(parts))]), Path(tokenizer_file).read_text(), 0)
+    for part in parts:
+        ids = np.array(library_ids(tokenizer_file, [part[:60]])[0][2:5], "<u2")
+        assert ids.tobytes() in raw
+
+
 def test_empty_store(spark, make_docs, tokenizer_file, scratch):
     write_token_store(make_docs([]), f"{scratch}/store", tokenizer_file, 2)
     assert read_token_store(spark, f"{scratch}/store").count() == 0
