@@ -2,14 +2,15 @@
 
 Each job takes ``(spark, tables_dir)``, applies its operator to the whole table
 ``documents`` (or ``embeddings``) and returns one row per result, with digests
-where the operator itself yields texts, ids or files.
+where the operator itself yields texts, ids or files. Reports take their documents as
+a DataFrame, so that a caller can prepare them.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskload.llm import (
@@ -20,9 +21,12 @@ from deskload.llm import (
     hamming_search,
     importance,
     line_dedup,
+    merkle,
+    periodic_runs,
     simhash,
     suffix_passages,
     token_store,
+    vantage_trees,
 )
 from deskload.session import run_dir
 
@@ -117,3 +121,50 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its greatest one, and what collapsing leaves."""
+    # Quotients of whole numbers this small differ or tie as doubles just as they do exactly.
+    rank = "r -> named_struct('by', r.length / r.period, 'start', -r.start, 'period', -r.period, 'length', r.length)"
+    listed = "concat_ws('', transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')))"
+    return (
+        periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("top", F.expr(f"array_max(transform(runs, {rank}))"))
+        .select(
+            "record.doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("top.start")).alias("start"),
+            "top.length",
+            (-F.col("top.period")).alias("period"),
+            F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+            F.sha2(F.expr(listed), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every vector whose id 20 divides."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vantage_trees.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def manifest_report(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Proof of every document against the manifest's root, tried on the text that was received."""
+    rest = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.record_digest(*rest, "text").alias("leaf"),
+        merkle.record_digest(*rest, received_text).alias("received"),
+    )
+    proofs = merkle.merkle_proofs(leaves, "leaf", "lang", "doc_id")
+    return proofs.select(
+        "record.doc_id",
+        "record.leaf",
+        "subroot",
+        "root",
+        merkle.path_digest("path").alias("proof_sha256"),
+        merkle.folded_root("record.received", "path").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
