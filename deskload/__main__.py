@@ -7,7 +7,8 @@ JOB is any function of :mod:`deskload.plans.jobs` or :mod:`deskload.streaming.jo
 that takes ``(spark, tables_dir)``, for example ``score_by_status`` or
 ``stream_ticket_upsert``.  Options that a job takes as parameters are passed on:
 ``--as-of``, ``--period-days``, ``--interval-days``, ``--robust`` and ``--alpha`` make
-up the scoring settings.  The Spark session comes from the environment
+up the scoring settings.  ``--source`` lets any job read its tickets from another path,
+format or catalog table.  The Spark session comes from the environment
 (``spark-submit`` settings or ``spark-defaults.conf``).
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import SparkSession
 from deskload.plans import jobs
 from deskload.streaming import jobs as stream_jobs
 
-OWN_OPTIONS = ("job", "tables_dir", "output", "format", "mode")
+OWN_OPTIONS = ("job", "tables_dir", "output", "format", "mode", "source", "source_format")
 SETTINGS_OPTIONS = ("as_of", "period_days", "interval_days", "robust", "alpha")
 
 
@@ -52,15 +53,24 @@ def main(argv: list[str] | None = None) -> None:
     scoring.add_argument("--interval-days", type=int, **given)
     scoring.add_argument("--robust", action="store_true", help="band around the median", **given)
     scoring.add_argument("--alpha", type=float, help="level of a Student-t band", **given)
+    scoring.add_argument("--ordered", action="store_true", help="scores in key order", **given)
+    source = parser.add_argument_group("another ticket table")
+    source.add_argument("--source", help="path or catalog table")
+    source.add_argument("--source-format", default="parquet", help="any Spark format, or table")
     places = parser.add_argument_group("where jobs write, and as whom")
     for name in ("--results-dir", "--quarantine-dir", "--state-dir", "--developer"):
         places.add_argument(name, **given)
+    for name in ("--detail-target", "--total-target", "--target-format"):
+        places.add_argument(name, help="of published scores; format table: catalog tables", **given)
     places.add_argument("--files-per-batch", type=int, help="of a stream", **given)
     weekly = parser.add_argument_group("scheduled weekly run")
-    for name in ("--source", "--source-format", "--detail-target", "--total-target", "--target-format"):
-        weekly.add_argument(name, **given)
     for name in ("--first-anchor", "--last-anchor"):
         weekly.add_argument(name, type=dt.date.fromisoformat, **given)
+    saved = parser.add_argument_group("saved extracts")
+    saved.add_argument("--snapshot-dir", **given)
+    saved.add_argument("--fields", type=lambda x: x.split(","), help="separated by commas", **given)
+    saved.add_argument("--refresh", action="store_true", help="extract anew", **given)
+    saved.add_argument("--by-channel", action="store_true", **given)
     args = parser.parse_args(argv)
     options = {k: v for k, v in vars(args).items() if k not in OWN_OPTIONS}
     chosen = {k: options.pop(k) for k in SETTINGS_OPTIONS if k in options}
@@ -70,7 +80,10 @@ def main(argv: list[str] | None = None) -> None:
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"deskload-{args.job}").getOrCreate()
-    result = choices[args.job](spark, args.tables_dir, **options)
+    tables_dir = args.tables_dir
+    if args.source:
+        tables_dir = jobs.TablesDir(tables_dir, args.source, args.source_format)
+    result = choices[args.job](spark, tables_dir, **options)
     result.write.format(args.format).mode(args.mode).save(args.output)
 
 

@@ -7,12 +7,16 @@ DataFrame.  Defaults follow the standard run: anchor day 2018-04-01, a 63-day
 look-back cut into 7-day intervals, mean centre and standard-error band.
 Jobs that write (publish, snapshots, streams) keep their tables under the
 session's shared checkpoint folder unless given explicit targets.
+
+Any job reads its tickets from another path, format or catalog table when
+``tables_dir`` is a :class:`TablesDir` that names one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from deskload.operators.scoring import (
     compare_methods_sparse,
     dense_detail,
     dense_scored,
+    in_key_order,
     score_dense,
     score_sparse,
     score_totals,
@@ -53,8 +58,28 @@ FIRST_WEEKLY_ANCHOR = dt.date(2018, 2, 11)
 # ------------------------------------------------------------------ inputs
 
 
+class TablesDir(str):
+    """A folder of tables whose ticket table lies elsewhere.
+
+    ``source`` is a path in any format that Spark reads, or a catalog table where
+    ``source_format`` is ``table``.
+    """
+
+    source: str
+    source_format: str
+
+    def __new__(cls, tables_dir: str, source: str, source_format: str = "parquet"):
+        made = super().__new__(cls, tables_dir)
+        made.source, made.source_format = source, source_format
+        return made
+
+
 def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_tickets(spark, f"{tables_dir}/tickets.parquet")
+    if not isinstance(tables_dir, TablesDir):
+        return read_tickets(spark, f"{tables_dir}/tickets.parquet")
+    if tables_dir.source_format == "table":
+        return read_tickets(spark, table=tables_dir.source)
+    return read_tickets(spark, tables_dir.source, format=tables_dir.source_format)
 
 
 def ticket_changes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,17 +134,21 @@ def _dense_counts(spark, tables_dir, settings=DEFAULTS):
     return counts, start
 
 
-def dense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dense_counts(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Distinct finished tickets per agent, status and shared-edge interval, zeros included."""
-    counts, start = _dense_counts(spark, tables_dir)
+    counts, start = _dense_counts(spark, tables_dir, settings)
     return reports.interval_rows(
-        counts, ["assignee_id", "status"], start, DEFAULTS.n_intervals, DEFAULTS.interval_days
+        counts, ["assignee_id", "status"], start, settings.n_intervals, settings.interval_days
     )
 
 
-def count_series_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_series_dense(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Current count and the zero-filled history of every agent and status."""
-    return S.dense_series(_status_extract(spark, tables_dir), DEFAULTS)
+    return S.dense_series(_status_extract(spark, tables_dir), settings)
 
 
 def history_stats_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +157,30 @@ def history_stats_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("assignee_id", "status", "mean", "median", "mean_rounded", "variance", "std", "sem")
 
 
-def bands_dense(spark: SparkSession, tables_dir: str, robust: bool = False, alpha: float | None = None) -> DataFrame:
+def bands_dense(
+    spark: SparkSession,
+    tables_dir: str,
+    robust: bool = False,
+    alpha: float | None = None,
+    settings: ScoreSettings = DEFAULTS,
+) -> DataFrame:
     """Integer band edges of each dense history."""
-    n = DEFAULTS.n_intervals
-    DEFAULTS.with_method(robust, alpha).check()
-    df = with_dense_stats(count_series_dense(spark, tables_dir), n)
+    n = settings.n_intervals
+    settings.with_method(robust, alpha).check()
+    df = with_dense_stats(count_series_dense(spark, tables_dir, settings), n)
     lo, hi = dense_band(n, robust, alpha)
     return df.select("assignee_id", "status", F.expr(lo).alias("lo"), F.expr(hi).alias("hi"))
 
 
 def score_by_status(
-    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: ScoreSettings = DEFAULTS,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Dense scorer, mean centre and standard-error band."""
-    return score_dense(_status_extract(spark, tables_dir), settings)
+    """Dense scorer, mean centre and standard-error band; in key order if asked for."""
+    detail = score_dense(_status_extract(spark, tables_dir), settings)
+    return in_key_order(detail, ["assignee_id", "status"]) if ordered else detail
 
 
 def score_by_status_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,10 +199,14 @@ def score_by_status_robust_student(spark: SparkSession, tables_dir: str) -> Data
 
 
 def score_by_status_total(
-    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: ScoreSettings = DEFAULTS,
+    ordered: bool = False,
 ) -> DataFrame:
     """Per-agent average of the dense scores over all statuses."""
-    return score_totals(score_by_status(spark, tables_dir, settings))
+    totals = score_totals(score_by_status(spark, tables_dir, settings))
+    return in_key_order(totals, ["assignee_id"]) if ordered else totals
 
 
 def compare_methods_by_status(
@@ -188,14 +231,18 @@ def score_by_status_channel_dense(spark: SparkSession, tables_dir: str) -> DataF
 _CHANNEL_KEYS = ["assignee_id", "status", "channel"]
 
 
-def sparse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sparse_counts(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Distinct finished tickets per agent, status, channel and age bucket."""
-    return S.sparse_counts(_channel_extract(spark, tables_dir), DEFAULTS)
+    return S.sparse_counts(_channel_extract(spark, tables_dir), settings)
 
 
-def count_series_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_series_sparse(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Current count and non-empty history counts of each active group."""
-    return S.sparse_series(_channel_extract(spark, tables_dir), DEFAULTS)
+    return S.sparse_series(_channel_extract(spark, tables_dir), settings)
 
 
 def history_stats_sparse(spark: SparkSession, tables_dir: str, robust: bool = False) -> DataFrame:
@@ -213,10 +260,14 @@ def bands_sparse(spark: SparkSession, tables_dir: str, robust: bool = False, alp
 
 
 def score_by_channel(
-    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: ScoreSettings = DEFAULTS,
+    ordered: bool = False,
 ) -> DataFrame:
-    """Sparse scorer, mean centre and standard-error band."""
-    return score_sparse(_channel_extract(spark, tables_dir), settings)
+    """Sparse scorer, mean centre and standard-error band; in key order if asked for."""
+    detail = score_sparse(_channel_extract(spark, tables_dir), settings)
+    return in_key_order(detail, _CHANNEL_KEYS) if ordered else detail
 
 
 def score_by_channel_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,10 +286,14 @@ def score_by_channel_robust_student(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def score_by_channel_total(
-    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: ScoreSettings = DEFAULTS,
+    ordered: bool = False,
 ) -> DataFrame:
     """Per-agent average of the sparse scores over the agent's active groups."""
-    return score_totals(score_by_channel(spark, tables_dir, settings))
+    totals = score_totals(score_by_channel(spark, tables_dir, settings))
+    return in_key_order(totals, ["assignee_id"]) if ordered else totals
 
 
 def compare_methods_by_channel(
@@ -324,15 +379,19 @@ def agent_drilldown(
     return rows.join(F.broadcast(busiest), "assignee_id", "left_semi")
 
 
-def approx_sparse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_sparse_counts(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Sketch-based estimate of the sparse interval counts."""
-    return approx.approx_sparse_counts(_channel_extract(spark, tables_dir), DEFAULTS)
+    return approx.approx_sparse_counts(_channel_extract(spark, tables_dir), settings)
 
 
-def approx_agent_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_agent_volume(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
     """Sketch-based distinct finished tickets per agent over the look-back window."""
     return approx.approx_entity_volume(
-        _status_extract(spark, tables_dir), DEFAULTS.as_of, DEFAULTS.period_days
+        _status_extract(spark, tables_dir), settings.as_of, settings.period_days
     )
 
 
@@ -432,7 +491,10 @@ def score_settings_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stable_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     """A folder that stays the same for one input folder, in later sessions too."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    named = tables_dir
+    if isinstance(tables_dir, TablesDir):
+        named = f"{tables_dir}\n{tables_dir.source_format}\n{tables_dir.source}"
+    key = hashlib.sha1(named.encode()).hexdigest()[:16]
     return f"{lasting_dir(spark)}/deskload/{name}-{key}"
 
 
@@ -458,25 +520,36 @@ def append_results(
     results_dir: str | None = None,
     settings: ScoreSettings = DEFAULTS,
     developer: str = DEVELOPER,
+    detail_target: str | None = None,
+    target_format: str = "parquet",
 ) -> DataFrame:
-    """Append the status scores to their result table; return what was added."""
+    """Append the status scores to their result table; return what was added.
+
+    ``detail_target`` names the table itself: a path, or a catalog table where
+    ``target_format`` is ``table``.
+    """
     root = results_dir or _stable_dir(spark, "results", tables_dir)
     scores = score_by_status(spark, tables_dir, settings)
-    sinks.append_results(scores, f"{root}/score_result_status", developer)
+    target = detail_target or f"{root}/score_result_status"
+    sinks.append_results(scores, target, developer, format=target_format)
     return sinks.publishable(scores, developer)
 
 
-def _publish(spark, tables_dir, results_dir, settings, developer, detail, by_channel):
+def _publish(spark, tables_dir, results_dir, settings, developer, targets, detail, by_channel):
     """Both scorers' runs add their totals to one table; each has its own detail table."""
     root = results_dir or _stable_dir(spark, "results", tables_dir)
+    detail_target, total_target, target_format = targets
+    if target_format == "table" and not (detail_target and total_target):
+        raise ValueError("name both catalog tables: detail_target and total_target")
     return runs.publish_scores(
         spark,
         tickets(spark, tables_dir),
         settings,
-        f"{root}/{detail}",
-        f"{root}/score_result_total",
+        detail_target or f"{root}/{detail}",
+        total_target or f"{root}/score_result_total",
         developer,
         by_channel=by_channel,
+        target_format=target_format,
     )
 
 
@@ -486,9 +559,17 @@ def publish_status_scores(
     results_dir: str | None = None,
     settings: ScoreSettings = DEFAULTS,
     developer: str = DEVELOPER,
+    detail_target: str | None = None,
+    total_target: str | None = None,
+    target_format: str = "parquet",
 ) -> DataFrame:
-    """Default run: score by status, append detail and totals."""
-    return _publish(spark, tables_dir, results_dir, settings, developer, "score_result_status", False)
+    """Default run: score by status, append detail and totals.
+
+    Targets that are not named are tables in ``results_dir``.
+    """
+    targets = (detail_target, total_target, target_format)
+    detail = "score_result_status"
+    return _publish(spark, tables_dir, results_dir, settings, developer, targets, detail, False)
 
 
 def publish_channel_scores(
@@ -497,10 +578,17 @@ def publish_channel_scores(
     results_dir: str | None = None,
     settings: ScoreSettings = DEFAULTS,
     developer: str = DEVELOPER,
+    detail_target: str | None = None,
+    total_target: str | None = None,
+    target_format: str = "parquet",
 ) -> DataFrame:
-    """Channel run: score by status and channel, append detail and totals."""
+    """Channel run: score by status and channel, append detail and totals.
+
+    Targets that are not named are tables in ``results_dir``.
+    """
+    targets = (detail_target, total_target, target_format)
     detail = "score_result_status_channel"
-    return _publish(spark, tables_dir, results_dir, settings, developer, detail, True)
+    return _publish(spark, tables_dir, results_dir, settings, developer, targets, detail, True)
 
 
 def publish_missing_weeks(
@@ -522,12 +610,12 @@ def publish_missing_weeks(
     paths, or catalog tables where their format is ``table``. Targets that are not named
     are new tables of this run. Each anchor is scored from the tickets updated up to it.
     """
-    source = source or f"{tables_dir}/tickets.parquet"
-    named = {"table": source} if source_format == "table" else {"path": source, "format": source_format}
+    if source:
+        tables_dir = TablesDir(tables_dir, source, source_format)
     fresh = None if detail_target and total_target else run_dir(spark, "weekly")
     return runs.publish_missing_anchors(
         spark,
-        read_tickets(spark, **named),
+        tickets(spark, tables_dir),
         _weekly_anchors(first_anchor, last_anchor),
         settings,
         detail_target or f"{fresh}/score_result_status",
@@ -547,19 +635,37 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.read_snapshot(spark, path, snapshots.extract_schema(CHANNEL_FIELDS))
 
 
-def snapshot_or_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status extract through a reusable snapshot kept per input folder."""
-    root = _stable_dir(spark, "snapshots", tables_dir)
-    source = tickets(spark, tables_dir)
+def snapshot_or_extract(
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_dir: str | None = None,
+    fields: Sequence[str] = DEFAULT_FIELDS,
+    refresh: bool = False,
+) -> DataFrame:
+    """The extract with the chosen fields, through a reusable snapshot.
+
+    ``snapshot_dir`` holds one snapshot per set of fields and defaults to a folder
+    kept per input. ``refresh`` extracts anew and saves the result as the latest one.
+    """
+    root = snapshot_dir or _stable_dir(spark, "snapshots", tables_dir)
     return snapshots.snapshot_or_extract(
-        spark, root, lambda f: _ticket_extract(source, f), DEFAULT_FIELDS
+        spark, root, lambda f: _ticket_extract(tickets(spark, tables_dir), f), fields, refresh
     )
 
 
-def snapshot_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Debug run: dense scores from the reusable extract snapshot, nothing published."""
-    root = _stable_dir(spark, "snapshots", tables_dir)
-    return runs.snapshot_scoring_run(spark, tickets(spark, tables_dir), root, DEFAULTS)
+def snapshot_scoring_run(
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_dir: str | None = None,
+    by_channel: bool = False,
+    settings: ScoreSettings = DEFAULTS,
+    refresh: bool = False,
+) -> DataFrame:
+    """Debug run: scores from the reusable extract snapshot, nothing published."""
+    root = snapshot_dir or _stable_dir(spark, "snapshots", tables_dir)
+    return runs.snapshot_scoring_run(
+        spark, tickets(spark, tables_dir), root, settings, by_channel, refresh
+    )
 
 
 def snapshot_validate(

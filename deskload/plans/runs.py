@@ -52,6 +52,7 @@ def publish_scores(
     total_target: str,
     developer: str,
     by_channel: bool = False,
+    target_format: str = "parquet",
 ) -> DataFrame:
     """Extract, score, append the detail and the per-agent totals.
 
@@ -61,8 +62,8 @@ def publish_scores(
     work_dir(spark)
     fields = CHANNEL_FIELDS if by_channel else DEFAULT_FIELDS
     detail = _score(ticket_extract(tickets, fields), settings, by_channel).checkpoint()
-    sinks.append_results(detail, detail_target, developer)
-    sinks.append_results(score_totals(detail), total_target, developer)
+    sinks.append_results(detail, detail_target, developer, format=target_format)
+    sinks.append_results(score_totals(detail), total_target, developer, format=target_format)
     return sinks.publishable(detail, developer)
 
 
