@@ -38,7 +38,7 @@ def ticket_states(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     return versions.union(events)
 
 
-def _with_neighbour(rows: DataFrame, value: str, name: str, step: int) -> DataFrame:
+def with_neighbour(rows: DataFrame, value: str, name: str, step: int) -> DataFrame:
     """Add ``value`` of the ticket's next (step 1) or previous (step -1) row in time.
 
     Rows are ordered within a ticket's hour, and hours within a ticket, so a ticket
@@ -76,8 +76,8 @@ def state_periods(tickets: DataFrame, changes: DataFrame) -> DataFrame:
             F.struct("_s.gone", *[F.when(~F.col("_s.gone"), F.col(f"_s.{c}")).alias(c) for c in STATE]).alias("state"),
         )
     )
-    starts = _with_neighbour(states, "state", "before", -1).where(~F.col("state").eqNullSafe(F.col("before")))
-    periods = _with_neighbour(starts.drop("before"), "at", "valid_to", 1)
+    starts = with_neighbour(states, "state", "before", -1).where(~F.col("state").eqNullSafe(F.col("before")))
+    periods = with_neighbour(starts.drop("before"), "at", "valid_to", 1)
     return periods.where(~F.col("state.gone")).select(
         "id", *[f"state.{c}" for c in STATE], F.col("at").alias("valid_from"), "valid_to"
     )

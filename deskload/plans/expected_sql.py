@@ -648,6 +648,112 @@ SELECT assignee_id, CAST(count(*) AS BIGINT) AS finished_tickets,
 FROM (SELECT assignee_id, id, bool_or(exact) AS exact, bool_or(exact AND has_channel) AS seen FROM meant GROUP BY ALL)
 GROUP BY assignee_id"""
 
+_OPEN = "status IN ('new', 'open', 'pending', 'hold')"
+
+PEAK_OPEN_WORK = f"""WITH periods AS ({TICKET_STATE_HISTORY}),
+held AS (
+  SELECT assignee_id, valid_from, coalesce(valid_to, TIMESTAMP '9999-01-01') AS valid_to
+  FROM periods WHERE {_OPEN} AND assignee_id IS NOT NULL
+),
+weeks AS (
+  SELECT DATE '{AS_OF}' - CAST((i + 1) * {INTERVAL} - 1 AS INTEGER) AS first_day, first_day + {INTERVAL - 1} AS last_day
+  FROM range({PERIOD // INTERVAL}) r(i)
+),
+instants AS (
+  SELECT DISTINCT assignee_id, first_day, last_day, greatest(valid_from, CAST(first_day AS TIMESTAMP)) AS t
+  FROM held JOIN weeks ON valid_from < last_day + 1 AND valid_to > first_day
+),
+counted AS (
+  SELECT i.assignee_id, first_day, last_day, t, count(*) AS n
+  FROM instants i JOIN held h ON h.assignee_id = i.assignee_id AND h.valid_from <= t AND h.valid_to > t
+  GROUP BY ALL
+)
+SELECT assignee_id, first_day AS interval_start, last_day AS interval_end,
+       max(n) AS peak_open, arg_min(t, (-n, t)) AS peak_at
+FROM counted GROUP BY ALL"""
+
+
+def _totals_at(day: str) -> str:
+    """Per-agent totals at the anchor days of the table ``anchors``, by range joins."""
+    n = PERIOD // INTERVAL
+    return f"""fin AS ({finished_sql(["assignee_id", "status"])}),
+grid AS (
+  SELECT * FROM (SELECT DISTINCT assignee_id FROM fin WHERE assignee_id IS NOT NULL), (SELECT DISTINCT status FROM fin),
+    anchors, range({n}) r(i)
+),
+dated AS (
+  SELECT *, {day} - {PERIOD} + CAST(i * {INTERVAL} AS INTEGER) AS lo_day, lo_day + {INTERVAL} AS hi_day FROM grid
+),
+cnt AS (
+  SELECT g.assignee_id, g.status, {day}, i, count(DISTINCT id) AS n
+  FROM dated g LEFT JOIN fin f
+    ON f.assignee_id = g.assignee_id AND f.status = g.status AND updated BETWEEN lo_day AND hi_day
+  GROUP BY ALL
+),
+ser AS (
+  SELECT assignee_id, status, {day}, max(n) FILTER (WHERE i = {n - 1}) AS c,
+         list(n ORDER BY i) FILTER (WHERE i < {n - 1}) AS history
+  FROM cnt GROUP BY ALL
+),
+{dense_spread_sql(n)},
+banded AS (SELECT *, {_lo} AS lo, {_hi} AS hi FROM dstats),
+totals AS (SELECT assignee_id, {day}, avg({CLASSIFY}) AS score_value FROM banded GROUP BY ALL)"""
+
+
+LOAD_AT_HANDOVER = f"""WITH periods AS ({TICKET_STATE_HISTORY}),
+before AS (SELECT *, lag(assignee_id) OVER (PARTITION BY id ORDER BY valid_from) AS giver FROM periods),
+handed AS (
+  SELECT id, valid_from AS handed_at, giver, assignee_id AS taker,
+         DATE '{AS_OF}' + CAST(floor((date_diff('day', DATE '{AS_OF}', CAST(valid_from AS DATE)) - 1) / {float(INTERVAL)}) * {INTERVAL} AS INTEGER) AS as_of
+  FROM before WHERE {_OPEN} AND giver <> assignee_id
+),
+anchors AS (SELECT DISTINCT as_of FROM handed),
+{_totals_at("as_of")}
+SELECT id, handed_at, giver AS from_agent, taker AS to_agent, h.as_of, a.score_value AS from_score, b.score_value AS to_score
+FROM handed h LEFT JOIN totals a ON a.as_of = h.as_of AND a.assignee_id = giver
+LEFT JOIN totals b ON b.as_of = h.as_of AND b.assignee_id = taker"""
+
+TIME_TO_FINISH = f"""WITH periods AS (SELECT * FROM ({TICKET_STATE_HISTORY}) WHERE CAST(valid_from AS DATE) <= DATE '{AS_OF}'),
+created AS (
+  SELECT id, CAST(min(created_at) AS DATE) AS created
+  FROM (SELECT id, created_at FROM tickets UNION ALL SELECT ticket_id, created_at FROM ticket_changes) GROUP BY id
+),
+done AS (
+  SELECT id, channel, CAST(valid_from AS DATE) AS ended, 1 AS finished FROM periods
+  WHERE status IN ('closed', 'solved') QUALIFY row_number() OVER (PARTITION BY id ORDER BY valid_from) = 1
+),
+held AS (
+  SELECT id, channel, least(coalesce(CAST(valid_to AS DATE), DATE '{AS_OF}'), DATE '{AS_OF}') AS ended, 0 AS finished
+  FROM periods WHERE {_OPEN} AND id NOT IN (SELECT id FROM done)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY valid_from DESC) = 1
+),
+lasted AS (
+  SELECT channel, greatest(ended - created, 0) AS days, finished
+  FROM (SELECT * FROM done UNION ALL SELECT * FROM held) JOIN created USING (id) WHERE created IS NOT NULL
+),
+risk AS (
+  SELECT f.channel, f.days, count(*) AS at_risk, count(*) FILTER (WHERE l.days = f.days AND finished = 1) AS finished
+  FROM (SELECT DISTINCT channel, days FROM lasted WHERE finished = 1) f
+  JOIN lasted l ON l.channel IS NOT DISTINCT FROM f.channel AND l.days >= f.days GROUP BY ALL
+)
+SELECT channel, CAST(days AS INTEGER) AS days, at_risk, finished,
+       product(1 - finished / at_risk) OVER (PARTITION BY channel ORDER BY days) AS open_share
+FROM risk"""
+
+REOPENED_TICKETS = f"""WITH known AS (
+  SELECT *, {_OPEN} AS unfinished FROM ({TICKET_STATE_HISTORY}) WHERE {_OPEN} OR status IN ('closed', 'solved')
+),
+marked AS (
+  SELECT *, lag(unfinished) OVER w AS was_unfinished FROM known WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+),
+reopened AS (SELECT * FROM marked WHERE unfinished AND NOT was_unfinished),
+first_done AS (SELECT * FROM marked WHERE NOT unfinished AND was_unfinished IS DISTINCT FROM false)
+SELECT r.id, r.valid_from AS reopened_at, f.valid_from AS finished_at, f.assignee_id AS finished_by,
+       n.valid_from AS refinished_at, n.assignee_id AS refinished_by
+FROM reopened r
+ASOF JOIN first_done f ON f.id = r.id AND f.valid_from < r.valid_from
+ASOF LEFT JOIN first_done n ON n.id = r.id AND n.valid_from > r.valid_from"""
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -707,4 +813,8 @@ BY_QUERY = {
     "ticket_state_history": TICKET_STATE_HISTORY,
     "score_open_work": SCORE_OPEN_WORK,
     "missed_finished_work": MISSED_FINISHED_WORK,
+    "peak_open_work": PEAK_OPEN_WORK,
+    "load_at_handover": LOAD_AT_HANDOVER,
+    "time_to_finish": TIME_TO_FINISH,
+    "reopened_tickets": REOPENED_TICKETS,
 }

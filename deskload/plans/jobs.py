@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskload.config import ScoreSettings
-from deskload.operators import approx, backlog, history, missed, series as S, versions
+from deskload.operators import approx, backlog, history, lifecycle, missed, open_load, series as S, versions
 from deskload.operators.scoring import (
     METHODS,
     compare_methods_dense,
@@ -470,6 +470,46 @@ def score_open_work(
     return history.score_open_work(tickets(spark, tables_dir), changes, settings)
 
 
+def peak_open_work(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Most tickets each agent had in hand at one time in each week, and since when."""
+    return open_load.peak_open_work(ticket_state_history(spark, tables_dir), settings)
+
+
+def load_at_handover(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Tickets handed to another agent, with both agents' latest weekly scores by then."""
+    handed = lifecycle.handovers(ticket_state_history(spark, tables_dir))
+    return runs.with_scores_by_then(handed, _status_extract(spark, tables_dir), settings)
+
+
+def time_to_finish(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Share of tickets still unfinished after so many days, per channel."""
+    created = lifecycle.first_created(tickets(spark, tables_dir), ticket_changes_table(spark, tables_dir))
+    return lifecycle.time_to_finish(ticket_state_history(spark, tables_dir), created, settings.as_of)
+
+
+def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished tickets that were opened again, with who finished them before and after."""
+    return lifecycle.reopened_tickets(ticket_state_history(spark, tables_dir))
+
+
+def balance_open_work(
+    spark: SparkSession, tables_dir: str, settings: ScoreSettings = DEFAULTS
+) -> DataFrame:
+    """Open tickets to move from over-loaded to under-loaded agents."""
+    n = settings.n_intervals
+    lo, hi = dense_band(n, settings.robust, settings.alpha)
+    bands = with_dense_stats(count_series_dense(spark, tables_dir, settings), n).select(
+        "assignee_id", "count_last_period", F.expr(lo).alias("lo"), F.expr(hi).alias("hi")
+    )
+    return open_load.balance_open_work(ticket_state_history(spark, tables_dir), bands, settings.as_of)
+
+
 # ---------------------------------------------------------------- settings
 
 

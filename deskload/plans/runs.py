@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from deskload.config import ScoreSettings
 from deskload.operators import backtest, series as S
+from deskload.operators.lifecycle import last_anchor_before
 from deskload.operators.scoring import (
     dense_detail,
     dense_scored,
@@ -339,6 +340,30 @@ def weekly_score_history(
     return scored.groupBy("as_of", entity).agg(F.avg("score_value").alias("score_value"))
 
 
+def with_scores_by_then(handed: DataFrame, finished: DataFrame, settings: ScoreSettings) -> DataFrame:
+    """Handovers with the latest weekly total of giver and receiver before that day.
+
+    Totals exist for anchors a whole number of intervals from ``settings.as_of``. All
+    anchors from the first handover to the last share one count pass.
+    """
+    step = settings.interval_days
+    handed = handed.withColumn("as_of", last_anchor_before(F.to_date("handed_at"), settings.as_of, step))
+    first, last = handed.agg(F.min("as_of"), F.max("as_of")).first()
+    anchors = (last - first).days // step + 1 if first else 1
+    totals = weekly_score_history(
+        finished, last or settings.as_of, anchors, step, settings.period_days, step
+    )
+
+    def score_of(agent: str, name: str) -> DataFrame:
+        return totals.select("as_of", F.col("assignee_id").alias(agent), F.col("score_value").alias(name))
+
+    return (
+        handed.join(score_of("from_agent", "from_score"), ["as_of", "from_agent"], "left")
+        .join(score_of("to_agent", "to_score"), ["as_of", "to_agent"], "left")
+        .select("id", "handed_at", "from_agent", "to_agent", "as_of", "from_score", "to_score")
+    )
+
+
 # ---------------------------------------------------------- scheduled weeks
 
 WEEKLY_COLUMNS = {
