@@ -15,30 +15,22 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 
 from deskload.llm.pieces import ID_TYPE, PieceEncoder, groups
+from deskload.llm.word_splitter import WordSplitter
 
 #: Stands for the end of a word inside symbols; byte symbols never use it.
 END = "\n"
 NEVER = np.int64(1 << 40)
 
 
-def _byte_symbols() -> dict[int, str]:
-    """Printable Latin-1 bytes stand for themselves, the others for characters from 256 on."""
-    plain = {b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)}
-    rest = (b for b in range(256) if b not in plain)
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
 class BpeVocabulary:
     """Tokens and merges of a byte-level BPE model whose words end in a suffix."""
 
@@ -170,41 +162,18 @@ class BpeVocabulary:
 
 
 class TextEncoder:
-    """Splits pieces of text into words as the tokenizer's own settings say."""
+    """Encodes pieces of text word by word."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        spec = json.loads(tokenizer_json)
-        steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
-        split = spec["pre_tokenizer"]["pretokenizers"][0]
-        if steps != ["NFC", "Replace", "Lowercase"] or not split["invert"]:
-            raise ValueError("a tokenizer that composes, lower-cases and matches words is needed")
         self.vocabulary = BpeVocabulary(tokenizer_json)
-        pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
-        self._words = regex.compile(pattern)
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.vocabulary.special)) + ")")
-        symbols = _byte_symbols()
-        self._table = {b: s for b, s in symbols.items() if chr(b) != s}
-
-    def _split(self, piece: str) -> list[str]:
-        if not (piece.isascii() and piece.isprintable()):
-            # Characters are lowered one by one: a final sigma stays a plain sigma.
-            piece = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
-            found = self._words.findall(piece)
-            return [w.encode().decode("latin-1").translate(self._table) + END for w in found]
-        return [w + END for w in self._words.findall(piece.lower())]
+        self._split = WordSplitter(tokenizer_json)
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Ids of pieces of text that hold no ASCII white space."""
-        special = self.vocabulary.special
-        split: list[list[str | int]] = []
-        for piece in pieces:
-            if "<" in piece and self._special.search(piece):
-                parts = self._special.split(piece)
-                split.append([w for p in parts for w in ([special[p]] if p in special else self._split(p))])
-            else:
-                split.append(self._split(piece))
+        split = [self._split(piece) for piece in pieces]
         words = list({w for parts in split for w in parts if isinstance(w, str)})
-        ids = dict(zip(words, self.vocabulary.encode_words(words), strict=True)) if words else {}
+        encoded = self.vocabulary.encode_words([w + END for w in words]) if words else []
+        ids = dict(zip(words, encoded, strict=True))
         return [
             [i for w in parts for i in (ids[w] if isinstance(w, str) else (w,))] for parts in split
         ]

@@ -20,6 +20,7 @@ table gives an empty store.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,7 @@ from pyspark.sql import window as W
 from tokenizers import Tokenizer
 
 from deskload.llm.pieces import ID_TYPE, PieceEncoder, groups
+from deskload.llm.word_splitter import WordSplitter
 
 BLOCK_TOKENS = 1 << 20
 BLOCK_DOCS = 1024
@@ -42,6 +44,7 @@ SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 20_000
 SAMPLE_PIECES = 10  # of a longer text, evenly spread from its start to its end
 DICTIONARY_BYTES = 64 << 10
+REMEMBERED_WORDS = 250_000
 
 BLOCKS = (
     "part int, block int, first_id long, last_id long, dictionary string, doc_ids array<long>, "
@@ -49,6 +52,24 @@ BLOCKS = (
 )
 
 
+class EncodedWords(dict[str | int, list[int]]):
+    """Ids of words, each encoded by the library when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._model = tokenizer.model
+
+    def __missing__(self, word: str | int) -> list[int]:
+        if isinstance(word, int):  # a special token
+            return [word]
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = [token.id for token in self._model.tokenize(word)]
+        return found
+
+    def ids(self, words: list[str | int]) -> list[int]:
+        return [i for word in words for i in self[word]]
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     # Tasks already use all cores; the library's own threads would only compete.
@@ -60,7 +81,11 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     def encode_new(pieces: list[str]) -> Iterator[list[int]]:
         return (e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
-    return PieceEncoder(encode_new)
+    if not WordSplitter.fits(json.loads(tokenizer_json)):
+        return PieceEncoder(encode_new)
+    # Pieces that differ in case or punctuation share their words, so each word is encoded once.
+    split, words = WordSplitter(tokenizer_json), EncodedWords(tokenizer)
+    return PieceEncoder(lambda pieces: (words.ids(split(piece)) for piece in pieces))
 
 
 def _width(tokenizer_json: str, end_id: int) -> str:

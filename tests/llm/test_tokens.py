@@ -1,9 +1,13 @@
+import json
 import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
+from deskload.llm import token_store
 from deskload.llm.bpe import TextEncoder, decode_documents, encode_documents
 from deskload.llm.token_store import read_token_store, train_dictionary, write_token_store
 
@@ -63,3 +67,19 @@ def test_dictionary_learns_from_all_parts_of_a_long_text(make_docs, tokenizer_fi
 def test_empty_store(spark, make_docs, tokenizer_file, scratch):
     write_token_store(make_docs([]), f"{scratch}/store", tokenizer_file, 2)
     assert read_token_store(spark, f"{scratch}/store").count() == 0
+
+
+@pytest.mark.parametrize("steps", [["NFC", "Replace", "Lowercase"], ["NFC", "Replace"]])
+def test_store_encodes_as_the_library_does(tokenizer_file, odd_texts, data_root, scratch, steps):
+    """Word by word where the settings allow it, in whole pieces where they do not."""
+    rng = random.Random(2)
+    letters = "aAbhtE'srStllM!1éÉß ́Σσ漢.<|>\x1c"
+    texts = [t for _, t in odd_texts] + ["".join(rng.choices(letters, k=60)) for _ in range(3000)]
+    texts += ["a<|endoftext|>b <|startoftext|><|endoftext|>'S", "don't DON'T we'Ll"]
+    texts += pq.read_table(f"{data_root}/sf0.01/documents.parquet")["text"].to_pylist()
+    spec = json.loads(Path(tokenizer_file).read_text())
+    normalizers = spec["normalizer"]["normalizers"]
+    spec["normalizer"]["normalizers"] = [n for n in normalizers if n["type"] in steps]
+    Path(f"{scratch}/tokenizer.json").write_text(json.dumps(spec))
+    found = [np.frombuffer(i, "<u4").tolist() for i in token_store._encoder(json.dumps(spec))(texts)]
+    assert found == library_ids(f"{scratch}/tokenizer.json", texts)
