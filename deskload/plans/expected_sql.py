@@ -754,6 +754,20 @@ FROM reopened r
 ASOF JOIN first_done f ON f.id = r.id AND f.valid_from < r.valid_from
 ASOF LEFT JOIN first_done n ON n.id = r.id AND n.valid_from > r.valid_from"""
 
+
+def _scores_of_events(anchor: dt.date, arrived: str = "") -> str:
+    events = f"""(SELECT ticket_id AS id, changed_at AS updated_at, status, assignee_id FROM ticket_changes
+  WHERE op <> 'delete' AND CAST(changed_at AS DATE) <= DATE '{anchor}'{arrived})"""
+    return dense_detail_sql(finished_sql(["assignee_id", "status"], events), as_of=anchor)
+
+
+RESTATE_WEEKLY_SCORES = "\nUNION ALL\n".join(
+    f"""SELECT DATE '{a}' AS as_of, l.*, f.count_last_period AS first_count, f.score_value AS first_score
+FROM ({_scores_of_events(a)}) l
+LEFT JOIN ({_scores_of_events(a, f" AND CAST(received_at AS DATE) <= DATE '{a}'")}) f USING (assignee_id, status)"""
+    for a in WEEKLY_ANCHORS
+)
+
 # Statements by job name.
 BY_QUERY = {
     "score_by_status": SCORE_BY_STATUS,
@@ -817,4 +831,5 @@ BY_QUERY = {
     "load_at_handover": LOAD_AT_HANDOVER,
     "time_to_finish": TIME_TO_FINISH,
     "reopened_tickets": REOPENED_TICKETS,
+    "restate_weekly_scores": RESTATE_WEEKLY_SCORES,
 }

@@ -665,6 +665,27 @@ def publish_missing_weeks(
     )
 
 
+def restate_weekly_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    results_dir: str | None = None,
+    first_anchor: dt.date = FIRST_WEEKLY_ANCHOR,
+    last_anchor: dt.date = AS_OF,
+    settings: ScoreSettings = DEFAULTS,
+) -> DataFrame:
+    """Weekly scores corrected by late change events, next to what was first published."""
+    changes = ticket_changes_table(spark, tables_dir).where("op <> 'delete'")
+    events = changes.select(
+        F.col("ticket_id").alias("id"),
+        F.to_date("changed_at").alias("updated"),
+        F.to_date("received_at").alias("received"),
+        "assignee_id",
+        "status",
+    )
+    root = results_dir or _stable_dir(spark, "restated-weeks", tables_dir)
+    return runs.restate_anchors(spark, events, _weekly_anchors(first_anchor, last_anchor), settings, root)
+
+
 # -------------------------------------------------------------- snapshots
 
 

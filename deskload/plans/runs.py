@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from deskload.operators.settings import validate_settings
 from deskload.session import work_dir
 from deskload.sources import sinks
 from deskload.sources.snapshots import snapshot_or_extract
-from deskload.sources.tickets import CHANNEL_FIELDS, DEFAULT_FIELDS, ticket_extract
+from deskload.sources.tickets import CHANNEL_FIELDS, DEFAULT_FIELDS, finished_only, ticket_extract
 
 PUBLISHED_COLUMNS = {
     "detail": "run_id long, assignee_id long, status string, channel string, count_last_period long, "
@@ -432,6 +434,68 @@ def publish_missing_anchors(
     return published("detail", detail_target)
 
 
+RESTATED_COLUMNS = (
+    "as_of date, assignee_id long, status string, count_last_period long, "
+    "count_mean_calc_period double, count_sem_calc_period double, score_value int"
+)
+RECORD_COLUMNS = "as_of date, kind string, publish string"
+
+
+def restate_anchors(
+    spark: SparkSession,
+    events: DataFrame,
+    anchors: Sequence[dt.date],
+    settings: ScoreSettings,
+    results_dir: str,
+) -> DataFrame:
+    """Publish each anchor's first scores once, and correct them by what has arrived since.
+
+    ``events`` are ticket rows with ``received``, the day they arrived. First scores use
+    what had arrived by the anchor day, so they are the same whenever they are made.
+    Nothing is deleted: each publish adds its rows under a new stamp and then records it,
+    and :func:`restated_scores` reads each anchor's first and latest recorded rows.
+    """
+    work_dir(spark)
+    record = sinks.read_results(spark, f"{results_dir}/published", RECORD_COLUMNS)
+    published = {r["as_of"] for r in record.where("kind = 'first'").select("as_of").distinct().collect()}
+
+    def publish(kind: str, scores: DataFrame, of: Sequence[dt.date]) -> None:
+        stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}"
+        scores.write.parquet(f"{results_dir}/{kind}/publish={stamp}")
+        recorded = spark.createDataFrame([(a, kind, stamp) for a in of], RECORD_COLUMNS)
+        recorded.coalesce(1).write.mode("append").parquet(f"{results_dir}/published")
+
+    finished = finished_only(events)
+    missing = [a for a in anchors if a not in published]
+    if missing:
+        first = [
+            score_dense(
+                finished.where((F.col("updated") <= F.lit(a)) & (F.col("received") <= F.lit(a))),
+                replace(settings, as_of=a),
+            ).select(F.lit(a).alias("as_of"), "*")
+            for a in missing
+        ]
+        publish("first", reduce(DataFrame.union, first), missing)
+    publish("latest", scores_as_known(finished, anchors, settings), anchors)
+    return restated_scores(spark, results_dir).where(F.col("as_of").isin(list(anchors)))
+
+
+def restated_scores(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Each anchor's latest scores, with the count and the score first published."""
+    record = spark.read.schema(RECORD_COLUMNS).parquet(f"{results_dir}/published")
+
+    def rows(kind: str, chosen) -> DataFrame:
+        stamps = record.where(F.col("kind") == kind).groupBy("as_of").agg(chosen("publish").alias("publish"))
+        found = spark.read.schema(f"{RESTATED_COLUMNS}, publish string").parquet(f"{results_dir}/{kind}")
+        return found.join(F.broadcast(stamps), ["as_of", "publish"], "left_semi").drop("publish")
+
+    keys = ["as_of", "assignee_id", "status"]
+    first = rows("first", F.min).select(
+        *keys, F.col("count_last_period").alias("first_count"), F.col("score_value").alias("first_score")
+    )
+    return rows("latest", F.max).join(first, keys, "left")
+
+
 # ---------------------------------------------------------------- back-test
 
 
