@@ -18,7 +18,7 @@ from deskload.config import ScoreSettings
 from deskload.operators.scoring import sparse_detail
 from deskload.operators.series import sparse_series_from_counts
 from deskload.session import run_dir
-from deskload.streaming import alerts, counts, snapshots, upsert
+from deskload.streaming import alerts, counts, snapshots, stale, upsert
 from deskload.streaming.feed import CHANGE_SCHEMA, SNAPSHOT_TEXT_SCHEMA, landed_files, read_stream
 
 AS_OF = dt.date(2018, 4, 1)
@@ -101,6 +101,19 @@ def stream_overload_alerts(
     return alerts.read_alerts(spark, alert_root)
 
 
+def stream_stale_tickets(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    files_per_batch: int | None = None,
+    days: int = WEEK,
+) -> DataFrame:
+    """Unfinished tickets without a change for ``days``, one row per alert."""
+    root = state_dir or run_dir(spark, "stream-stale")
+    stale.start_alerts(_changes(spark, tables_dir, files_per_batch), f"{root}/tables", f"{root}/checkpoint", days)
+    return stale.read_alerts(spark, f"{root}/tables", days)
+
+
 def stream_snapshot_validate(
     spark: SparkSession,
     tables_dir: str,
