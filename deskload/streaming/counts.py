@@ -50,6 +50,7 @@ KEY_SCHEMA = T.StructType(
         T.StructField("channel", T.StringType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("ticket_id", T.LongType()),
+        T.StructField("first_at", T.TimestampNTZType()),
     ]
 )
 COUNT_SCHEMA = T.StructType(
@@ -58,7 +59,7 @@ COUNT_SCHEMA = T.StructType(
 
 
 def bucketed(events: DataFrame, as_of: dt.date, interval_days: int, period_days: int | None) -> DataFrame:
-    """Finished events as ``keys, bucket, ticket_id`` rows."""
+    """Finished events as ``keys, bucket, ticket_id, changed_at`` rows."""
     age = F.datediff(F.lit(as_of), F.to_date("changed_at"))
     rows = finished_events(events).withColumn("_age", age)
     if period_days is not None:
@@ -67,6 +68,7 @@ def bucketed(events: DataFrame, as_of: dt.date, interval_days: int, period_days:
         *KEYS,
         F.floor(F.col("_age") / F.lit(interval_days)).cast("int").alias("bucket"),
         "ticket_id",
+        "changed_at",
     )
 
 
@@ -81,14 +83,15 @@ def count_batch(
 ) -> None:
     """Record the batch's newly seen keys and their counts under ``root``."""
     spark = batch.sparkSession
-    seen = bucketed(batch, as_of, interval_days, period_days).distinct()
+    key = [*KEYS, "bucket", "ticket_id"]
+    seen = bucketed(batch, as_of, interval_days, period_days).groupBy(*key).agg(F.min("changed_at").alias("first_at"))
     # A batch touches few buckets (its days divided by I); broadcasting them lets
     # partition pruning skip every other bucket's keys of earlier batches.
     buckets = F.broadcast(seen.select("bucket").distinct())
     earlier = read_batches(spark, f"{root}/keys", KEY_SCHEMA, before=batch_id).join(
         buckets, "bucket", "left_semi"
     )
-    fresh_keys = seen.join(earlier, [*KEYS, "bucket", "ticket_id"], "left_anti")
+    fresh_keys = seen.join(earlier, key, "left_anti")
     write_batch(
         fresh_keys.select(*[f.name for f in KEY_SCHEMA]), f"{root}/keys", batch_id, partition_by="bucket"
     )

@@ -83,7 +83,7 @@ def stream_overload_alerts(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Groups whose streamed current count first rose above their band, one row each."""
+    """Groups whose current count rose above their band, one row each, for the ticket that crossed it."""
     root = state_dir or run_dir(spark, "stream-alerts")
     s = SETTINGS
     tables, alert_root = f"{root}/tables", f"{root}/alerts"
@@ -95,7 +95,7 @@ def stream_overload_alerts(
         s.interval_days,
         s.period_days,
         after_batch=lambda batch, batch_id: alerts.alert_batch(
-            batch, batch_id, tables, alert_root, s.as_of, s.interval_days, s.n_intervals
+            batch.sparkSession, batch_id, tables, alert_root, s.n_intervals
         ),
     )
     return alerts.read_alerts(spark, alert_root)

@@ -114,15 +114,39 @@ def test_alerts_are_raised_once_per_group(spark, scratch, staged_feed):
     land(staged_feed, landing)
     counts.start_counts(
         read_stream(spark, landing, CHANGE_SCHEMA, 1), root, ck, AS_OF, 7, 63,
-        after_batch=lambda batch, b: alerts.alert_batch(batch, b, root, alert_root, AS_OF, 7, 9),
+        after_batch=lambda batch, b: alerts.alert_batch(spark, b, root, alert_root, 9),
     )
     raised = alerts.read_alerts(spark, alert_root)
     assert raised.count() > 0
     assert raised.select(*counts.KEYS).distinct().count() == raised.count()
     assert raised.where("count_last_period <= band_hi").count() == 0
-    detected = raised.where("detected_at IS NOT NULL").collect()
-    assert detected
-    assert all(AS_OF - dt.timedelta(days=6) <= r["detected_at"].date() <= AS_OF for r in detected)
+    assert all(AS_OF - dt.timedelta(days=6) <= r["detected_at"].date() <= AS_OF for r in raised.collect())
+
+
+def test_alerts_name_the_crossing_ticket_whatever_the_batches(spark, sf001, scratch):
+    table = pq.read_table(f"{sf001}/ticket_changes.parquet").sort_by("changed_at")
+    cuts = [0, *(table.num_rows * i // 100 for i in (60, 93, 95, 97)), table.num_rows]
+    (whole, parts), files = (f"{scratch}/{p}" for p in ("whole", "parts")), []
+    land([], whole), land([], parts)
+    pq.write_table(table, f"{whole}/ticket_changes.parquet")
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        files.append(f"{scratch}/ticket_changes-{i}.parquet")
+        pq.write_table(table.slice(low, high - low), files[-1])
+        land(files[-1:], parts)
+        many = jobs.stream_overload_alerts(spark, parts, f"{scratch}/state")
+    one = jobs.stream_overload_alerts(spark, whole)
+    assert rows_of(one) == rows_of(many)
+    current = counts.bucketed(spark.read.parquet(f"{whole}/ticket_changes.parquet"), AS_OF, 7, 63).where("bucket = 0")
+    by_group = {}
+    for r in current.collect():
+        by_group.setdefault((r.assignee_id, r.status, r.channel), []).append((r.changed_at, r.ticket_id))
+    raised = one.collect()
+    assert raised
+    for r in raised:
+        events = by_group[r.assignee_id, r.status, r.channel]
+        before = {ticket for at, ticket in events if at < r.detected_at}
+        by_then = {ticket for at, ticket in events if at <= r.detected_at}
+        assert len(before) <= r.band_hi < r.count_last_period <= len(by_then)
 
 
 def test_snapshot_stream_lands_each_row_once(spark, sf001, scratch):
