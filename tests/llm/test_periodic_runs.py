@@ -40,6 +40,11 @@ def test_repeated_phrases(phrases):
     assert periodic_runs(_numbered(values)) == _all_runs(values)
 
 
+def test_a_multiple_of_the_period_is_no_run():
+    values = [1, 0, 0, 0] * 7 + [1] + [1, 0, 0, 0] * 9 + [1]
+    assert periodic_runs(_numbered(values)) == [(0, 29, 4), (29, 37, 4)]
+
+
 def test_long_texts():
     assert periodic_runs(np.zeros(200_000, np.int64)) == [(0, 200_000, 1)]
     line = [1, 2, 3, 4, 5, 6, 7]
