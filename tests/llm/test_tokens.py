@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from deskload.llm import token_store
 from deskload.llm.bpe import TextEncoder, decode_documents, encode_documents
+from deskload.llm.pieces import PieceEncoder, packed
 from deskload.llm.token_store import read_token_store, train_dictionary, write_token_store
 
 
@@ -69,6 +70,25 @@ def test_empty_store(spark, make_docs, tokenizer_file, scratch):
     assert read_token_store(spark, f"{scratch}/store").count() == 0
 
 
+def test_repeated_pieces_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key):
+            self.lookups += 1
+            return super().get(key)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = PieceEncoder(lambda pieces: [packed([len(p)] * len(p)) for p in pieces])
+    encoder._known = known = Counted()
+    found = encoder(["one three " * 5000, None, " \x0b", "three\tone\n"])
+    assert [np.frombuffer(i, "<u4").tolist() for i in found] == [([3] * 3 + [5] * 5) * 5000, [], [], [5] * 5 + [3] * 3]
+    assert known.lookups < 10
+
+
 @pytest.mark.parametrize("steps", [["NFC", "Replace", "Lowercase"], ["NFC", "Replace"]])
 def test_store_encodes_as_the_library_does(tokenizer_file, odd_texts, data_root, scratch, steps):
     """Word by word where the settings allow it, in whole pieces where they do not."""
