@@ -1,5 +1,6 @@
 import json
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,23 @@ def test_some_words_need_merging_and_some_do_not(tokenizer_file):
     assert 0 < len(merged) < len(words)
 
 
+def test_encoder_remembers_words_and_not_all_their_combinations(tokenizer_file):
+    encoder = TextEncoder(Path(tokenizer_file).read_text())
+    words = ["apple", "river", "window", "stone", "cloud", "paper", "garden", "silver"]
+    texts = [" ".join(f"{a}-{b}-{c}{i}!" for a in words for b in words for c in words) for i in range(60)]
+    encoder.encode_texts(texts[:1])
+    tracemalloc.start()
+    try:
+        for text in texts:
+            encoder.encode_texts([text])
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 1_000_000  # 30,000 different pieces take several times that
+    found = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode_texts(texts[:2])]
+    assert found == library_ids(tokenizer_file, texts[:2])
+
+
 def test_store_round_trip_and_single_documents(spark, make_docs, odd_texts, tokenizer_file, scratch):
     pairs = odd_texts + [(i, f"document number {i}") for i in range(3000, 1000, -1)]
     write_token_store(make_docs(pairs), f"{scratch}/store", tokenizer_file, 2)
