@@ -4,13 +4,14 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from deskload.llm import token_store
 from deskload.llm.bpe import TextEncoder, decode_documents, encode_documents
-from deskload.llm.pieces import PieceEncoder, packed
+from deskload.llm.pieces import PieceEncoder, packed, text_groups
 from deskload.llm.token_store import read_token_store, train_dictionary, write_token_store
 
 
@@ -61,6 +62,15 @@ def test_encoder_remembers_words_and_not_all_their_combinations(tokenizer_file):
     assert found == library_ids(tokenizer_file, texts[:2])
 
 
+def test_few_texts_of_a_batch_are_taken_at_once():
+    texts = ["x" * (i % 50) if i % 7 else None for i in range(5000)] + ["y" * 3000, "z"]
+    found = list(text_groups(pa.array(texts), 1000))
+    assert [t for _, group in found for t in group] == texts
+    assert all(texts[start : start + len(group)] == group for start, group in found)
+    assert all(len(group) == 1 or sum(len(t or "") for t in group) <= 1000 for _, group in found)
+    assert max(len(group) for _, group in text_groups(pa.array([""] * 5000), 1000)) < 1000
+
+
 def test_store_round_trip_and_single_documents(spark, make_docs, odd_texts, tokenizer_file, scratch):
     pairs = odd_texts + [(i, f"document number {i}") for i in range(3000, 1000, -1)]
     write_token_store(make_docs(pairs), f"{scratch}/store", tokenizer_file, 2)
